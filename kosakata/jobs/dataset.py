@@ -62,3 +62,44 @@ class DataSet:
 
     def records_from(self, cutoff: datetime) -> DataFrame:
         return self.records.where(F.col("published_at") >= F.lit(cutoff))
+
+    # -- lexicon inputs, materialised once per job because several branches reuse them --
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        """Vocabulary of all article records (batch 0), checkpointed."""
+        from kosakata.operators.vocabulary import build_vocabulary
+
+        return build_vocabulary(self.arrays).checkpoint()
+
+    def vocabulary_before(self, cutoff: datetime) -> DataFrame:
+        from kosakata.operators.vocabulary import build_vocabulary
+
+        return build_vocabulary(self.arrays_of(self.records_before(cutoff)))
+
+    @cached_property
+    def dictionary(self) -> DataFrame:
+        """One parsed dictionary entry per word, checkpointed."""
+        from kosakata.plans.dictionary import build_dictionary
+
+        return build_dictionary(self.table("dictionary_pages")).checkpoint()
+
+    @cached_property
+    def sources(self):
+        from kosakata.plans.lexicon import LexiconSources
+
+        return LexiconSources(self.dictionary, self.table("wordnet_senses"), self.table("wordnet_links"))
+
+    @cached_property
+    def lexicon_words(self) -> DataFrame:
+        """Vocabulary words with a dictionary entry (the lexicon words), checkpointed."""
+        from kosakata.operators.enrich import enrich_from_dictionary
+
+        return enrich_from_dictionary(self.vocabulary, self.dictionary).checkpoint()
+
+    @cached_property
+    def lexicon_relations(self) -> DataFrame:
+        """Lexicon rows without sentiment scores: what graph edges are made of."""
+        from kosakata.plans.lexicon import build_lexicon
+
+        return build_lexicon(self.vocabulary, self.sources, None).checkpoint()

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kosakata.functions.shipping import ship_package
+
 from kosakata.functions.html import parse
 from kosakata.sources.tables import spread
 
@@ -97,6 +99,7 @@ def parse_news_pages(pages: DataFrame, layout: ArticleLayout = ArticleLayout())
             yield pd.DataFrame(frame)
 
     narrow = pages.where(F.col("html").isNotNull()).select(*carry, "html")
+    ship_package()
     return spread(narrow, "page_id").mapInPandas(run, schema)
 
 
@@ -204,6 +207,7 @@ def parse_dictionary_pages(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame(frame)
 
     narrow = pages.where(F.col("html").isNotNull()).select("word", "url", "fetched_at", "html")
+    ship_package()
     return spread(narrow, "word").mapInPandas(run, DICTIONARY_FIELDS)
 
 
