@@ -14,13 +14,16 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
+    """The session's checkpoint folder.
+
+    When none is configured, one is set under the SQL warehouse folder, which a
+    cluster keeps on shared storage.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder (or call "
-            "SparkContext.setCheckpointDir) before running jobs that write side outputs"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/kosakata-checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
