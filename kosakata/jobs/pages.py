@@ -42,6 +42,12 @@ def _number_range(pages: DataFrame) -> tuple[int, int]:
     return (row["lo"] or 0), (row["hi"] or 0) + 20
 
 
+def candidate_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Article numbers from the smallest seen to 20 past the largest, as site URLs."""
+    lo, hi = _number_range(DataSet(spark, folder).table("news_pages"))
+    return corpus.candidate_urls(spark, lo, hi, ARTICLE_URL_TEMPLATE)
+
+
 def new_urls(spark: SparkSession, folder: str) -> DataFrame:
     pages = DataSet(spark, folder).table("news_pages")
     lo, hi = _number_range(pages)
