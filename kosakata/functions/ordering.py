@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kosakata.sources.store import materialize
+
 
 def with_row_number(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
     """``df`` with a bigint column ``name``: 1, 2, ... in ``order_cols`` order.
@@ -18,12 +20,11 @@ def with_row_number(df: DataFrame, order_cols: list[str], name: str) -> DataFram
     The order should be total; ties are numbered in an arbitrary but fixed way.
     """
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ordered = (
+    ordered = materialize(
         df.repartitionByRange(parts, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
-        .checkpoint()
     )
     sizes = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.select(

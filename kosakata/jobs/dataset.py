@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from kosakata.functions.wordsets import WordList
 from kosakata.operators import tokens
+from kosakata.operators.enrich import enrich_from_dictionary
+from kosakata.operators.vocabulary import build_vocabulary
+from kosakata.plans.dictionary import build_dictionary
+from kosakata.plans.lexicon import LexiconSources, build_lexicon
 from kosakata.sources.messages import article_records
+from kosakata.sources.store import materialize
 from kosakata.sources.tables import read_table
 
 DEFAULT_CUTOFF = datetime(2024, 9, 1, tzinfo=timezone.utc)
@@ -67,39 +72,27 @@ class DataSet:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        """Vocabulary of all article records (batch 0), checkpointed."""
-        from kosakata.operators.vocabulary import build_vocabulary
-
-        return build_vocabulary(self.arrays).checkpoint()
+        """Vocabulary of all article records (batch 0), materialised."""
+        return materialize(build_vocabulary(self.arrays))
 
     def vocabulary_before(self, cutoff: datetime) -> DataFrame:
-        from kosakata.operators.vocabulary import build_vocabulary
-
         return build_vocabulary(self.arrays_of(self.records_before(cutoff)))
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        """One parsed dictionary entry per word, checkpointed."""
-        from kosakata.plans.dictionary import build_dictionary
-
-        return build_dictionary(self.table("dictionary_pages")).checkpoint()
+        """One parsed dictionary entry per word, materialised."""
+        return materialize(build_dictionary(self.table("dictionary_pages")))
 
     @cached_property
-    def sources(self):
-        from kosakata.plans.lexicon import LexiconSources
-
+    def sources(self) -> LexiconSources:
         return LexiconSources(self.dictionary, self.table("wordnet_senses"), self.table("wordnet_links"))
 
     @cached_property
     def lexicon_words(self) -> DataFrame:
-        """Vocabulary words with a dictionary entry (the lexicon words), checkpointed."""
-        from kosakata.operators.enrich import enrich_from_dictionary
-
-        return enrich_from_dictionary(self.vocabulary, self.dictionary).checkpoint()
+        """Vocabulary words with a dictionary entry (the lexicon words), materialised."""
+        return materialize(enrich_from_dictionary(self.vocabulary, self.dictionary))
 
     @cached_property
     def lexicon_relations(self) -> DataFrame:
         """Lexicon rows without sentiment scores: what graph edges are made of."""
-        from kosakata.plans.lexicon import build_lexicon
-
-        return build_lexicon(self.vocabulary, self.sources, None).checkpoint()
+        return materialize(build_lexicon(self.vocabulary, self.sources, None))

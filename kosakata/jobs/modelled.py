@@ -24,6 +24,7 @@ from kosakata.plans.refresh import LexiconState, Models, refresh_delta
 from kosakata.sources import csvio
 from kosakata.streaming import articles, runner, searches
 from kosakata.workspace import run_folder
+from kosakata.sources.store import materialize
 
 
 def _senses(ds: DataSet) -> DataFrame:
@@ -153,15 +154,16 @@ def stream_lexicon_refresh(spark: SparkSession, folder: str, annotator: Callable
 
 def search_event_stream(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
     """Search terms streamed against the word profiles; events stored and published as JSON."""
-    profiles = word_profile(spark, folder, rater).checkpoint()
+    profiles = materialize(word_profile(spark, folder, rater))
     out = run_folder(spark, "search_events")
     terms = runner.file_stream(spark, f"{folder.rstrip('/')}/search_terms.parquet")
     events = searches.search_events(terms, profiles)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.dropDuplicates(["search_id"]).checkpoint()
+        batch = batch.dropDuplicates(["search_id"]).persist()
         runner.epoch_partitions(f"{out}/events")(batch, epoch_id)
         runner.epoch_partitions(f"{out}/topic")(searches.event_json(batch), epoch_id)
+        batch.unpersist()
 
     runner.run_available(events.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/events").drop("epoch").dropDuplicates(["search_id"])
@@ -177,7 +179,7 @@ def gold_pos_table(spark: SparkSession, folder: str, tagger: Callable) -> DataFr
 
 def pos_vs_gold(spark: SparkSession, folder: str, tagger: Callable) -> DataFrame:
     ds = DataSet(spark, folder)
-    sample = evaluate.pos_eval_sample(ds.lexicon_words, 100).checkpoint()
+    sample = materialize(evaluate.pos_eval_sample(ds.lexicon_words, 100))
     english = enrich.translate_words(sample, ds.table("translations"))
     gold = evaluate.gold_pos_table(sample, english, inference.tag_texts(english, "english", tagger))
     return evaluate.pos_vs_gold(sample, gold)
@@ -193,7 +195,7 @@ def pos_accuracy_evaluation(spark: SparkSession, folder: str, tagger: Callable)
 def summarize_sentences(spark: SparkSession, folder: str, summarizer: Callable, n: int = 40) -> DataFrame:
     ds = DataSet(spark, folder)
     matched = sentences.match_sentences(sentences.split_sentences(ds.records), ds.lexicon_words)
-    sample = evaluate.first_n(matched, [F.col("doc_id"), F.col("sentence_no")], n).checkpoint()
+    sample = materialize(evaluate.first_n(matched, [F.col("doc_id"), F.col("sentence_no")], n))
     summaries = inference.summarize_texts(sample, "sentence", summarizer)
     return sample.join(summaries, "sentence", "left").select("rank", "sentence", "summary")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kosakata.jobs.dataset import DataSet
 from kosakata.operators import evaluate, sentences
 from kosakata.sources import csvio
+from kosakata.sources.store import materialize
 from kosakata.workspace import run_folder
 
 
@@ -31,7 +32,7 @@ def sentence_polarity(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_sentiment_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Matched sentences with polarity, also written as the seven-column results CSV."""
     ds = DataSet(spark, folder)
-    matched = _matched(ds).checkpoint()
+    matched = materialize(_matched(ds))
     results = matched.join(sentences.sentence_polarity(matched, ds.table("valence_lexicon")), ["doc_id", "sentence_no"])
     csvio.write_sentence_results(results, run_folder(spark, "sentence_results") + "/sentences_csv")
     return results.select(

@@ -4,13 +4,14 @@ The method of Kiveris et al., "Connected Components in MapReduce and Beyond"
 (SoCC 2014): each round is a grouped ``min`` and a join, the number of rounds
 grows with the logarithm of the graph's size rather than its diameter, and the
 result is a star per component centred on its smallest node. Edges are
-checkpointed after every round to keep lineage and recovery short.
+written out after every round to keep lineage and recovery short.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from kosakata.sources.store import materialize
 
 MAX_ROUNDS = 200
 
@@ -63,11 +64,11 @@ def connected_components(pairs: DataFrame, a: str = "word_a", b: str = "word_b")
     Raises ``RuntimeError`` if the rounds do not reach the fixed point.
     """
     nodes = pairs.select(F.col(a).alias("node")).unionByName(pairs.select(F.col(b).alias("node"))).distinct()
-    edges = _normalize(pairs.select(F.col(a).alias("u"), F.col(b).alias("v"))).checkpoint()
+    edges = materialize(_normalize(pairs.select(F.col(a).alias("u"), F.col(b).alias("v"))))
     for _ in range(MAX_ROUNDS):
         if _is_star_forest(edges):
             break
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = materialize(_small_star(_large_star(edges)))
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     centre = edges.select(F.col("v").alias("node"), F.col("u").alias("component"))

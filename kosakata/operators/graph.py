@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kosakata.functions import text as tx
-from kosakata.sources.store import read_or_none
+from kosakata.sources.store import materialize, read_or_none
 
 # Lexicon column, the label of the vertex it points to, and the edge type.
 RELATION_COLUMNS = (
@@ -84,7 +84,7 @@ class GraphStore:
     def merge(self, lexicon: DataFrame, load: int) -> None:
         """Upsert the lexicon's words and add its edges as load ``load``."""
         for name, rows in (("word_vertices", word_vertices(lexicon)), ("edges", relation_edges(lexicon))):
-            (rows.withColumn("load", F.lit(load).cast("bigint")).checkpoint()
+            (materialize(rows.withColumn("load", F.lit(load).cast("bigint")))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("load").parquet(f"{self.folder}/{name}"))
         related_vertices(self.edges()).write.mode("overwrite").parquet(f"{self.folder}/related_vertices_{load}")

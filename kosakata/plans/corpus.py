@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kosakata.operators.extract import ArticleLayout, parse_news_pages
 from kosakata.sources import archive
+from kosakata.sources.store import materialize
 
 CORPUS_COLUMNS = ("url", "page_id", "fetched_at", "title", "content")
 
@@ -57,7 +58,8 @@ def append_articles(spark: SparkSession, pages: DataFrame, cutoff, folder: str,
     archive.write_article_archive(spark.read.parquet(table), f"{folder}/archive", "overwrite")
     known = spark.read.parquet(table).where("batch_id < 1").select("url")
     delta = (build_article_corpus(pages, layout).join(known, "url", "left_anti")
-             .select("url", "title", "content", F.lit(1).cast("bigint").alias("batch_id"))).checkpoint()
+             .select("url", "title", "content", F.lit(1).cast("bigint").alias("batch_id")))
+    delta = materialize(delta)
     if not delta.isEmpty():
         delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table)
         archive.write_article_archive(delta, f"{folder}/archive", "append")

@@ -43,12 +43,15 @@ def decode_articles(messages: DataFrame) -> DataFrame:
     non-null ``url`` and a non-null ``content``. ``doc_id`` is the message
     offset. Copies of a message are not removed here (see ``article_records``).
     """
+    # The JSON is parsed once into a struct column; Catalyst keeps that
+    # projection separate instead of repeating the parse for every field.
     parsed = messages.select(
-        "msg_offset", "published_at", "value",
+        "msg_offset", "published_at",
+        _is_json_object(F.col("value")).alias("ok"),
         F.from_json("value", ARTICLE_SCHEMA).alias("a"),
     )
     return (
-        parsed.where(_is_json_object(F.col("value")) & F.col("a.url").isNotNull() & F.col("a.content").isNotNull())
+        parsed.where(F.col("ok") & F.col("a.url").isNotNull() & F.col("a.content").isNotNull())
         .select(
             F.col("msg_offset").alias("doc_id"),
             "published_at",
@@ -70,15 +73,19 @@ def parse_search_events(messages: DataFrame) -> DataFrame:
     Values that are NULL, not JSON, truncated or not an object give a row whose
     fields are all NULL; no row is filtered and no time rule applies.
     """
-    ev = F.from_json("value", SEARCH_EVENT_SCHEMA)
-    ok = _is_json_object(F.col("value"))
-    return messages.select(
+    parsed = messages.select(
+        "msg_offset", "received_at",
+        _is_json_object(F.col("value")).alias("ok"),
+        F.from_json("value", SEARCH_EVENT_SCHEMA).alias("ev"),
+    )
+    ok = F.col("ok")
+    return parsed.select(
         "msg_offset",
         "received_at",
-        F.when(ok, ev["timestamp"]).alias("event_timestamp"),
-        F.when(ok, ev["searched_word"]).alias("searched_word"),
-        F.when(ok, ev["sentiment_label"]).alias("sentiment_label"),
-        F.when(ok, ev["part_of_speech"]).alias("part_of_speech"),
+        F.when(ok, F.col("ev.timestamp")).alias("event_timestamp"),
+        F.when(ok, F.col("ev.searched_word")).alias("searched_word"),
+        F.when(ok, F.col("ev.sentiment_label")).alias("sentiment_label"),
+        F.when(ok, F.col("ev.part_of_speech")).alias("part_of_speech"),
     )
 
 

@@ -24,6 +24,20 @@ def read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
         raise
 
 
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet and return the stored rows, cutting the lineage.
+
+    ``path`` defaults to a new folder under the session's checkpoint folder. Unlike
+    ``DataFrame.checkpoint()`` this computes the input once and stores it columnar.
+    """
+    if path is None:
+        from kosakata.workspace import run_folder
+
+        path = run_folder(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the dataset at ``path`` with ``df`` and return the stored rows."""
     df.write.mode("overwrite").format(fmt).save(path)
@@ -53,13 +67,13 @@ class BatchTable:
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as batch ``batch_id``, replacing only that partition.
 
-        The rows are checkpointed first so the write never reads the folder it
+        The rows are staged first so the write never reads the folder it
         replaces, and lineage stays short.
         """
         staged = rows.withColumn(self.batch_col, F.lit(batch_id).cast("bigint")).select(
             *[f.name for f in self.schema.fields]
         )
-        staged = staged.checkpoint()
+        staged = materialize(staged)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
