@@ -9,7 +9,7 @@ from kosakata.functions.posmaps import normalize_dictionary_pos as pos_map
 from kosakata.jobs.dataset import DEFAULT_CUTOFF, DataSet
 from kosakata.operators import extract
 from kosakata.plans import corpus, dictionary
-from kosakata.sources import archive
+from kosakata.sources import archive, textio
 from kosakata.workspace import run_folder
 
 ARTICLE_URL_TEMPLATE = "https://berita.example/%d/berita/sukan/%d"
@@ -70,6 +70,14 @@ def scan_article_archive(spark: SparkSession, folder: str) -> DataFrame:
     return archive.scan_article_archive(spark, f"{out}/archive")
 
 
+def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The article archive of the corpus read back one line per row."""
+    pages = DataSet(spark, folder).table("news_pages")
+    out = run_folder(spark, "article_archive")
+    corpus.store_corpus(corpus.build_article_corpus(pages), out)
+    return textio.scan_text_lines(spark, f"{out}/archive")
+
+
 def scan_crawled_urls(spark: SparkSession, folder: str) -> DataFrame:
     pages = DataSet(spark, folder).table("news_pages")
     out = run_folder(spark, "article_archive")

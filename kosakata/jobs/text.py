@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kosakata.jobs.dataset import DEFAULT_CUTOFF, DataSet
 from kosakata.operators import quality, tokens, vocabulary
+from kosakata.plans.vocabulary import build_and_store_vocabulary
 from kosakata.workspace import run_folder
 
 
@@ -61,21 +62,24 @@ def approx_distinct_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary of all article records, stored as a snapshot with its token export."""
-    from kosakata.plans.vocabulary import build_and_store_vocabulary
-
     ds = DataSet(spark, folder)
     return build_and_store_vocabulary(ds, run_folder(spark, "build_vocabulary")).vocabulary
 
 
 def export_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The vocabulary exported one word per line, read back."""
-    from kosakata.plans.vocabulary import build_and_store_vocabulary
-
     ds = DataSet(spark, folder)
     out = build_and_store_vocabulary(ds, run_folder(spark, "export_tokens"))
     return spark.read.text(out.export_path)
 
 
+def scan_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored vocabulary snapshot read back: words of batch 0 that are present, in lexicon order."""
+    ds = DataSet(spark, folder)
+    stored = build_and_store_vocabulary(ds, run_folder(spark, "scan_vocabulary"))
+    return vocabulary.scan_vocabulary(spark.read.parquet(stored.table_path), 0)
+
+
 def new_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ds = DataSet(spark, folder)
     earlier = vocabulary.build_vocabulary(ds.arrays_of(ds.records_before(DEFAULT_CUTOFF)))

@@ -69,6 +69,13 @@ def append_vocabulary(table: BatchTable, batch_arrays: DataFrame, batch_id: int)
     return after - before, after
 
 
+def scan_vocabulary(stored: DataFrame, batch_id: int) -> DataFrame:
+    """Words of one stored batch, entries without a word skipped; the partition filter prunes folders."""
+    return stored.where((F.col("batch_id") == batch_id) & F.col("word").isNotNull()).select(
+        "word", "batch_id", "first_doc", "first_pos"
+    )
+
+
 def pending_words(vocabulary: DataFrame, last_enriched: int) -> DataFrame:
     """Words of batches after ``last_enriched``, numbered 1.. in lexicon order."""
     pending = vocabulary.where(F.col("batch_id") > last_enriched)

@@ -16,7 +16,7 @@ def article_messages(corpus: DataFrame) -> DataFrame:
     return corpus.where(F.col("content") != "").select(
         "url",
         F.lit(None).cast("binary").alias("key"),
-        F.to_json(F.struct("url", "title", "content")).alias("value"),
+        F.to_json(F.struct("url", "title", "content"), {"ignoreNullFields": "false"}).alias("value"),
     )
 
 
