@@ -153,19 +153,26 @@ def stream_lexicon_refresh(spark: SparkSession, folder: str, annotator: Callable
 
 
 def search_event_stream(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
-    """Search terms streamed against the word profiles; events stored and published as JSON."""
+    """Search terms streamed against the word profiles; events stored and published as JSON.
+
+    The profile join runs inside ``foreachBatch``, where each micro-batch is a
+    batch query with adaptive execution: a small profile table is broadcast and a
+    hot search word is split by skew-join handling.
+    """
     profiles = materialize(word_profile(spark, folder, rater))
     out = run_folder(spark, "search_events")
     terms = runner.file_stream(spark, f"{folder.rstrip('/')}/search_terms.parquet")
-    events = searches.search_events(terms, profiles)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.dropDuplicates(["search_id"]).persist()
-        runner.epoch_partitions(f"{out}/events")(batch, epoch_id)
-        runner.epoch_partitions(f"{out}/topic")(searches.event_json(batch), epoch_id)
-        batch.unpersist()
+        events = searches.search_events(batch.dropDuplicates(["search_id"]), profiles).persist()
+        runner.epoch_partitions(f"{out}/events")(events, epoch_id)
+        runner.epoch_partitions(f"{out}/topic")(searches.event_json(events), epoch_id)
+        events.unpersist()
 
-    runner.run_available(events.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint"))
+    runner.run_available(
+        terms.select("search_id", "searched_at", "term").writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{out}/checkpoint")
+    )
     return spark.read.parquet(f"{out}/events").drop("epoch").dropDuplicates(["search_id"])
 
 
