@@ -50,15 +50,12 @@ def stream_parse_searches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _running_counts(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+def _running_counts(spark: SparkSession, folder: str, keys: list[str], mode: str = "complete") -> DataFrame:
     out = run_folder(spark, "search_counts")
     parsed = searches.parsed_searches(runner.file_stream(spark, _topic(folder, "search_messages")))
     counts = searches.search_counts(parsed, keys)
-    runner.run_available(
-        counts.writeStream.outputMode("complete").foreachBatch(runner.overwrite_table(f"{out}/counts"))
-        .option("checkpointLocation", f"{out}/checkpoint")
-    )
-    return spark.read.parquet(f"{out}/counts").select(*keys, "count")
+    runner.run_available(searches.write_running_counts(counts, keys, f"{out}/counts", f"{out}/checkpoint", mode))
+    return searches.read_running_counts(spark, f"{out}/counts", keys, mode)
 
 
 def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kosakata.functions import text as tx
 from kosakata.functions.posmaps import display_label, gold_label
 from kosakata.sources.messages import parse_search_events
+from kosakata.streaming import runner
 
 PROFILE_FIELDS = ("part_of_speech", "sentiment_label", "derived_words", "synonyms", "antonyms", "context")
 
@@ -68,6 +69,30 @@ def search_counts(parsed: DataFrame, keys: list[str], dedupe_delay: str | None =
     return unique_messages(parsed, dedupe_delay).groupBy(*keys).agg(F.count("*").alias("count"))
 
 
+def write_running_counts(counts: DataFrame, keys: list[str], path: str, checkpoint: str, mode: str = "complete"):
+    """Start the running counts as a stream into ``path``.
+
+    ``complete`` rewrites the whole table each trigger; ``update`` stores only the
+    groups that changed, one partition per trigger, and ``read_running_counts``
+    keeps each group's latest (largest) count.
+    """
+    if mode == "complete":
+        sink = runner.overwrite_table(path)
+    elif mode == "update":
+        sink = runner.epoch_partitions(path)
+    else:
+        raise ValueError(f"mode must be complete or update, not {mode!r}")
+    return counts.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+
+
+def read_running_counts(spark, path: str, keys: list[str], mode: str = "complete") -> DataFrame:
+    """The current counts written by ``write_running_counts``."""
+    rows = spark.read.parquet(path)
+    if mode == "update":
+        rows = rows.groupBy(*keys).agg(F.max("count").alias("count"))
+    return rows.select(*keys, "count")
+
+
 def approx_distinct_words_per_day(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``(day, distinct_words)``: HyperLogLog++ estimate of distinct searched words per UTC day.
 

@@ -42,7 +42,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["token_funnel", "clean_text", "split_sentences", "stream_word_counts"])
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
-    folder = f"{data_dir}/../odd" if not (data_dir.rstrip("/").endswith("testdata")) else f"{data_dir}/odd"
+    folder = f"{data_dir}/odd"
     ref, cols = duckdb_rows(folder, SQL[name])
     got = job(name)(spark, folder)
     assert_same_rows([r.asDict() for r in got.collect()], ref, cols)

@@ -54,6 +54,22 @@ def test_word_counts_resume_equals_batch(spark, sf001, scratch):
     assert sum(r["count"] for r in got) == topic.select("msg_offset").distinct().count()
 
 
+def test_update_mode_counts_equal_complete_mode(spark, sf001, scratch):
+    topic = read_table(spark, sf001, "search_messages")
+    parts = _split_topic(spark, topic, f"{scratch}/parts", 3)
+    live = f"{scratch}/topic"
+    for part in parts:
+        _copy_into(spark, part, live)
+    parsed = searches.parsed_searches(runner.file_stream(spark, live, max_files_per_trigger=1))
+    counts = searches.search_counts(parsed, ["sentiment_label"])
+    runner.run_available(searches.write_running_counts(counts, ["sentiment_label"], f"{scratch}/upd",
+                                                       f"{scratch}/ck-upd", "update"))
+    got = searches.read_running_counts(spark, f"{scratch}/upd", ["sentiment_label"], "update").collect()
+    expected = searches.search_counts(searches.parsed_searches(topic), ["sentiment_label"]).collect()
+    assert_same_rows([r.asDict() for r in got], [r.asDict() for r in expected], ["sentiment_label", "count"])
+    assert spark.read.parquet(f"{scratch}/upd").select("epoch").distinct().count() == 3
+
+
 def test_article_stream_resume_equals_batch(spark, sf001, scratch):
     topic = read_table(spark, sf001, "article_messages")
     parts = _split_topic(spark, topic, f"{scratch}/parts", 2)
