@@ -19,7 +19,8 @@ def with_row_number(df: DataFrame, order_cols: list[str], name: str) -> DataFram
 
     The order should be total; ties are numbered in an arbitrary but fixed way.
     """
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = materialize(
         df.repartitionByRange(parts, *order_cols)
         .sortWithinPartitions(*order_cols)

@@ -63,7 +63,7 @@ def append_articles(spark: SparkSession, pages: DataFrame, cutoff, folder: str,
     if not delta.isEmpty():
         delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table)
         archive.write_article_archive(delta, f"{folder}/archive", "append")
-    return spark.read.parquet(table).select("url", "title", "content", "batch_id")
+    return spark.read.parquet(table).select("url", "title", "content", F.col("batch_id").cast("bigint"))
 
 
 def candidate_urls(spark: SparkSession, lo: int, hi: int, template: str) -> DataFrame:

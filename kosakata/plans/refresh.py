@@ -107,7 +107,8 @@ class LexiconState:
         return kept.unionByName(now)
 
     def lexicon(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/lexicon").select(*LEXICON_COLUMNS, "batch_id")
+        return self.spark.read.parquet(f"{self.folder}/lexicon").select(
+            *LEXICON_COLUMNS, F.col("batch_id").cast("bigint"))
 
 
 def refresh_delta(earlier_records: DataFrame, later_records: DataFrame) -> DataFrame:
