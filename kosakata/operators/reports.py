@@ -63,7 +63,9 @@ def mean_sentiment(vertices: DataFrame) -> DataFrame:
 def sentiment_entropy(distribution: DataFrame) -> DataFrame:
     """Base-2 Shannon entropy of the label shares; NULL with no scored words."""
     return distribution.agg(
-        F.when(F.count("*") > 0, -F.sum(F.col("proportion") * F.log2("proportion"))).cast("double").alias("entropy")
+        # Adding 0.0 turns the -0.0 of a single group into 0.0.
+        F.when(F.count("*") > 0, -F.sum(F.col("proportion") * F.log2("proportion")) + F.lit(0.0))
+        .cast("double").alias("entropy")
     )
 
 

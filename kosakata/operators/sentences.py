@@ -85,9 +85,11 @@ def sentence_polarity(matched: DataFrame, valence: DataFrame) -> DataFrame:
     s = F.coalesce(F.col("s"), F.lit(0.0))
     n = F.col("n").cast("double")
     has = F.col("n") > 0
-    pos = F.when(has, F.coalesce(F.col("pos"), F.lit(0)) / n).otherwise(0.0)
-    neg = F.when(has, F.coalesce(F.col("neg"), F.lit(0)) / n).otherwise(0.0)
-    neu = F.when(has, 1.0 - pos - neg).otherwise(0.0)
+    n_pos = F.coalesce(F.col("pos"), F.lit(0))
+    n_neg = F.coalesce(F.col("neg"), F.lit(0))
+    pos = F.when(has, n_pos / n).otherwise(0.0)
+    neg = F.when(has, n_neg / n).otherwise(0.0)
+    neu = F.when(has, (F.col("n") - n_pos - n_neg) / n).otherwise(0.0)
     compound = F.when(has, s / F.sqrt(s * s + 15.0)).otherwise(0.0)
     out = j.select(
         "doc_id", "sentence_no",
