@@ -70,6 +70,16 @@ def stream_word_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _running_counts(spark, folder, ["searched_word", "sentiment_label"])
 
 
+def running_search_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per word, per label and per word and label from one streaming query."""
+    out = run_folder(spark, "search_counts")
+    parsed = searches.parsed_searches(runner.file_stream(spark, _topic(folder, "search_messages")))
+    keys = ["grouping", "searched_word", "sentiment_label"]
+    runner.run_available(searches.write_running_counts(searches.all_search_counts(parsed), keys,
+                                                       f"{out}/counts", f"{out}/checkpoint"))
+    return searches.read_running_counts(spark, f"{out}/counts", keys)
+
+
 def approx_distinct_search_words(spark: SparkSession, folder: str) -> DataFrame:
     parsed = searches.parsed_searches(read_table(spark, folder, "search_messages"))
     return searches.approx_distinct_words_per_day(parsed)

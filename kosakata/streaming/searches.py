@@ -69,6 +69,25 @@ def search_counts(parsed: DataFrame, keys: list[str], dedupe_delay: str | None =
     return unique_messages(parsed, dedupe_delay).groupBy(*keys).agg(F.count("*").alias("count"))
 
 
+GROUPINGS = {0: "word_label", 1: "word", 2: "label"}
+"""``grouping_id()`` of ``(searched_word, sentiment_label)`` to the name of the grouping."""
+
+
+def all_search_counts(parsed: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
+    """The three running counts (per word, per label, per word and label) from one read of the topic.
+
+    One GROUPING SETS aggregation over the de-duplicated messages; ``grouping``
+    names the set a row belongs to, and the other key column is NULL in it.
+    """
+    unique = unique_messages(parsed, dedupe_delay)
+    counts = unique.groupingSets(
+        [["searched_word"], ["sentiment_label"], ["searched_word", "sentiment_label"]],
+        "searched_word", "sentiment_label",
+    ).agg(F.count("*").alias("count"), F.grouping_id().alias("gid"))
+    name = F.element_at(F.create_map(*[F.lit(x) for kv in GROUPINGS.items() for x in kv]), F.col("gid"))
+    return counts.select(name.alias("grouping"), "searched_word", "sentiment_label", "count")
+
+
 def write_running_counts(counts: DataFrame, keys: list[str], path: str, checkpoint: str, mode: str = "complete"):
     """Start the running counts as a stream into ``path``.
 

@@ -70,6 +70,18 @@ def test_update_mode_counts_equal_complete_mode(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/upd").select("epoch").distinct().count() == 3
 
 
+def test_grouping_sets_equal_the_three_counts(spark, sf001):
+    from kosakata.jobs import streams
+
+    allc = streams.running_search_counts(spark, sf001)
+    parsed = searches.parsed_searches(read_table(spark, sf001, "search_messages"))
+    for grouping, keys in (("word", ["searched_word"]), ("label", ["sentiment_label"]),
+                           ("word_label", ["searched_word", "sentiment_label"])):
+        got = allc.where(F.col("grouping") == grouping).select(*keys, "count").collect()
+        expected = searches.search_counts(parsed, keys).collect()
+        assert_same_rows([r.asDict() for r in got], [r.asDict() for r in expected], keys + ["count"])
+
+
 def test_article_stream_resume_equals_batch(spark, sf001, scratch):
     topic = read_table(spark, sf001, "article_messages")
     parts = _split_topic(spark, topic, f"{scratch}/parts", 2)
