@@ -8,7 +8,7 @@ avoids a shuffle. A list above the limit is used through joins instead; see
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ class WordList:
 
     words: DataFrame
     limit: int = INLINE_LIMIT
+    _probe: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def from_table(cls, word_lists: DataFrame, list_name: str, limit: int = INLINE_LIMIT) -> WordList:
@@ -35,11 +36,14 @@ class WordList:
         return cls(spark.createDataFrame([(w,) for w in words], "word string").distinct())
 
     def inline(self) -> list[str] | None:
-        """The words as a Python list when there are at most ``limit`` of them, else None."""
-        probe = self.words.limit(self.limit + 1).collect()
-        if len(probe) > self.limit:
-            return None
-        return sorted(r.word for r in probe)
+        """The words as a Python list when there are at most ``limit`` of them, else None.
+
+        The size probe runs once per list; at most ``limit + 1`` rows reach the driver.
+        """
+        if "words" not in self._probe:
+            probe = self.words.limit(self.limit + 1).collect()
+            self._probe["words"] = None if len(probe) > self.limit else sorted(r.word for r in probe)
+        return self._probe["words"]
 
 
 def member(c: Column, words: list[str]) -> Column:

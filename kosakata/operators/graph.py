@@ -140,3 +140,8 @@ def synonym_network(edges: DataFrame, words: DataFrame) -> DataFrame:
         F.coalesce("a_is_word", F.lit(False)).alias("a_is_word"),
         F.coalesce("b_is_word", F.lit(False)).alias("b_is_word"),
     )
+
+
+def network_display_cut(network: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` synonym pairs by ``(word_a, word_b)``, for drawing the network."""
+    return network.orderBy("word_a", "word_b").limit(n)

@@ -113,6 +113,21 @@ def write_sentence_results(results: DataFrame, path: str) -> None:
     write_csv(results.select(*SENTENCE_RESULT_COLUMNS), path)
 
 
+SENTENCE_RESULTS_SCHEMA = T.StructType(
+    [T.StructField("sentence", T.StringType()), T.StructField("matched_word", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in SENTENCE_RESULT_COLUMNS[2:6]]
+    + [T.StructField("sentiment_category", T.StringType())]
+)
+
+
+def scan_sentence_results(spark: SparkSession, path: str) -> DataFrame:
+    """Read sentence results back with their types; raises when there is no ``sentence`` column."""
+    header = read_csv(spark, path).columns
+    if "sentence" not in header:
+        raise ValueError(f"{path}: no 'sentence' column in the header {header}")
+    return read_csv(spark, path, SENTENCE_RESULTS_SCHEMA)
+
+
 def write_gold_summaries(gold: DataFrame, path: str) -> None:
     write_csv(gold.select("sentence", "reference_summary"), path)
 

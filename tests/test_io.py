@@ -89,3 +89,12 @@ def test_published_messages_have_exactly_three_keys(spark):
     assert all(set(v) == {"url", "title", "content"} for v in msgs.values())
     assert msgs["https://e.example/4"]["title"] is None
     assert article_messages(df).where(F.col("key").isNotNull()).count() == 0
+
+
+def test_sentence_results_round_trip(spark, scratch):
+    # Made-up sentence results, one with a quoted newline.
+    rows = [("Baik\nsekali.", "baik", 0.5, 0.5, 0.0, 0.6, "Positive"), ("Tiada, apa.", "apa", 0.0, 1.0, 0.0, 0.0, "Neutral")]
+    df = spark.createDataFrame(rows, csvio.SENTENCE_RESULTS_SCHEMA)
+    csvio.write_sentence_results(df, f"{scratch}/results")
+    back = csvio.scan_sentence_results(spark, f"{scratch}/results").collect()
+    assert sorted(tuple(r) for r in back) == sorted(rows)
