@@ -19,10 +19,10 @@ def with_row_number(df: DataFrame, order_cols: list[str], name: str) -> DataFram
 
     The order should be total; ties are numbered in an arbitrary but fixed way.
     """
-    spark = df.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Without a fixed count, adaptive execution may merge neighbouring ranges,
+    # which keeps the partitions in order.
     ordered = materialize(
-        df.repartitionByRange(parts, *order_cols)
+        df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
