@@ -94,7 +94,11 @@ def top_tokens(arrays: DataFrame, k_all: int = 10, k_content: int = 20) -> DataF
 
 
 def approx_distinct_tokens(arrays: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct tokens; 0 with no tokens."""
-    return arrays.select(F.explode("tokens").alias("t")).agg(
+    """HyperLogLog++ estimate of the number of distinct tokens; 0 with no tokens.
+
+    Each record's distinct tokens are enough for a distinct count, and the
+    sketch merges per task, so only one small sketch per task is shuffled.
+    """
+    return arrays.select(F.explode("deduplicated_tokens").alias("t")).agg(
         F.approx_count_distinct("t", rsd).cast("bigint").alias("distinct_tokens")
     )
