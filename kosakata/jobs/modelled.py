@@ -8,6 +8,9 @@ Each function takes ``(spark, folder, ...models)``. Model protocols:
 * rater ``(word) -> (star label such as '4 stars', confidence in [0, 1])``
 * tagger ``(text) -> [universal POS tags]``
 * summarizer ``(text, min_length=, max_length=) -> text``
+
+Models run inside tasks, so they must be importable on the executors or
+picklable by value (closures and ``__main__`` functions are).
 """
 
 from __future__ import annotations
