@@ -82,15 +82,18 @@ def merge_related_vertices(spark: SparkSession, folder: str) -> DataFrame:
     return graph.related_vertices(graph.relation_edges(DataSet(spark, folder).lexicon_relations))
 
 
+def _synonym_pairs(ds: DataSet) -> DataFrame:
+    # The lexicon rows already carry the lexicon words, so one stored frame serves both inputs.
+    rows = ds.lexicon_relations
+    return graph.synonym_network(graph.relation_edges(rows), rows.select("word"))
+
+
 def synonym_network(spark: SparkSession, folder: str) -> DataFrame:
-    ds = DataSet(spark, folder)
-    return graph.synonym_network(graph.relation_edges(ds.lexicon_relations), ds.lexicon_words)
+    return _synonym_pairs(DataSet(spark, folder))
 
 
 def synonym_components(spark: SparkSession, folder: str) -> DataFrame:
-    ds = DataSet(spark, folder)
-    pairs = graph.synonym_network(graph.relation_edges(ds.lexicon_relations), ds.lexicon_words)
-    return components.connected_components(pairs)
+    return components.connected_components(_synonym_pairs(DataSet(spark, folder)))
 
 
 def lexicon_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
