@@ -59,16 +59,16 @@ class Element:
 
     def strings(self):
         """Text nodes inside the element, in order; script and style text excluded."""
-        todo = [iter(self.children)]
-        while todo:
-            for c in todo[-1]:
+        stack = [iter(self.children)]
+        while stack:
+            for c in stack[-1]:
                 if isinstance(c, str):
                     yield c
                 elif c.tag not in RAW_TEXT:
-                    todo.append(iter(c.children))
+                    stack.append(iter(c.children))
                     break
             else:
-                todo.pop()
+                stack.pop()
 
     def text(self) -> str:
         return "".join(self.strings())
