@@ -82,12 +82,16 @@ class GraphStore:
         self.folder = folder
 
     def merge(self, lexicon: DataFrame, load: int) -> None:
-        """Upsert the lexicon's words and add its edges as load ``load``."""
-        for name, rows in (("word_vertices", word_vertices(lexicon)), ("edges", relation_edges(lexicon))):
+        """Upsert the lexicon's words and add its edges and related vertices as load ``load``.
+
+        Each table gets one partition per load, computed from this load alone.
+        """
+        edges = materialize(relation_edges(lexicon))
+        for name, rows in (("word_vertices", word_vertices(lexicon)), ("edges", edges),
+                           ("related_vertices", related_vertices(edges))):
             (materialize(rows.withColumn("load", F.lit(load).cast("bigint")))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("load").parquet(f"{self.folder}/{name}"))
-        related_vertices(self.edges()).write.mode("overwrite").parquet(f"{self.folder}/related_vertices_{load}")
 
     def word_vertices(self) -> DataFrame:
         """One vertex per word, with the properties of the latest load holding it."""
@@ -106,7 +110,11 @@ class GraphStore:
         return rows.select("src", "rel", "dst_label", "dst").distinct()
 
     def related_vertices(self) -> DataFrame:
-        return related_vertices(self.edges())
+        """One vertex per label and name over all loads."""
+        rows = read_or_none(self.spark, f"{self.folder}/related_vertices")
+        if rows is None:
+            return self.spark.createDataFrame([], "label string, name string")
+        return rows.select("label", "name").distinct()
 
 
 def word_profile(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kosakata.functions.ordering import with_row_number
-from kosakata.sources.store import BatchTable
+from kosakata.sources.store import BatchTable, materialize
 
 VOCABULARY_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()),
@@ -47,9 +47,28 @@ def new_tokens(batch_arrays: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return batch_words.join(vocabulary.select("word"), "word", "left_anti")
 
 
+BROADCAST_KEYS_LIMIT = 2_000_000
+"""Most candidate words sent to every task to probe a large stored table."""
+
+
+def unseen(candidates: DataFrame, known: DataFrame, key: str = "word", limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
+    """Rows of ``candidates`` whose ``key`` does not occur in ``known``.
+
+    A batch's candidates are few next to the stored table. When there are at
+    most ``limit`` of them they are broadcast to probe ``known`` in place (a
+    semi-join that never shuffles the stored table), and only the few hits are
+    joined back; above the limit this falls back to a shuffled anti-join.
+    """
+    staged = materialize(candidates)
+    if staged.limit(limit + 1).count() <= limit:
+        hits = known.select(key).join(F.broadcast(staged.select(key).distinct()), key, "left_semi")
+        return staged.join(hits.distinct(), key, "left_anti")
+    return staged.join(known.select(key), key, "left_anti")
+
+
 def delta_vocabulary(batch_arrays: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
     """Words a batch adds: its vocabulary (positions within the batch) minus earlier words."""
-    return build_vocabulary(batch_arrays, batch_id).join(earlier.select("word"), "word", "left_anti")
+    return unseen(build_vocabulary(batch_arrays, batch_id), earlier)
 
 
 def vocabulary_table(spark: SparkSession, path: str) -> BatchTable:

@@ -76,7 +76,7 @@ class LexiconState:
         added = vocabulary.delta_vocabulary(batch_arrays, before, batch_id)
         self.vocabulary.write_batch(added, batch_id)
         new_words = self.vocabulary.read().where(F.col("batch_id") == batch_id)
-        self.annotate_missing(batch_id)
+        self.annotate_new(batch_id)
         lexicon = build_lexicon(new_words, self.src, self.models.rater)
         lexicon_path = f"{self.folder}/lexicon"
         (materialize(lexicon.withColumn("batch_id", F.lit(batch_id).cast("bigint"))).write.mode("overwrite")
@@ -84,6 +84,15 @@ class LexiconState:
         self.graph.merge(self.lexicon().where(F.col("batch_id") == batch_id), batch_id)
         return new_words.count()
 
+    def annotate_new(self, batch_id: int) -> None:
+        """Annotate the words batch ``batch_id`` added and store them as that batch.
+
+        Work is proportional to the batch: earlier words were annotated when
+        their own batch was applied.
+        """
+        words = self.vocabulary.read().where(F.col("batch_id") == batch_id).select("word")
+        self.annotations.write_batch(self.annotate(words), batch_id)
+
     def annotate_missing(self, batch_id: int) -> DataFrame:
         """Annotate vocabulary words with no stored sentiment or POS; store them as ``batch_id``.
 

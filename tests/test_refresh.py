@@ -36,6 +36,7 @@ def snapshot(state: LexiconState):
         "lexicon": sorted(str(tuple(r)) for r in state.lexicon().collect()),
         "vertices": sorted(str(tuple(r)) for r in state.graph.word_vertices().collect()),
         "edges": sorted(tuple(r) for r in state.graph.edges().collect()),
+        "related": sorted(tuple(r) for r in state.graph.related_vertices().collect()),
     }
 
 
@@ -48,6 +49,7 @@ def test_replayed_refresh_changes_nothing(spark, ds, scratch, models):
     first = snapshot(state)
     assert state.apply_batch(delta, 1) == added
     assert snapshot(state) == first
+    assert set(first["related"]) == {(e[2], e[3]) for e in first["edges"]}
     words = {r[0] for r in first["vocabulary"]}
     assert {r[0] for r in first["annotations"]} == words
     assert {r.word for r in state.vocabulary.read().where(F.col("batch_id") == 1).collect()}.isdisjoint(
