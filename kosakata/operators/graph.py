@@ -86,10 +86,12 @@ class GraphStore:
 
         Each table gets one partition per load, computed from this load alone.
         """
+        # None of these reads the graph's own folders, so each is written directly;
+        # the edges are staged once because two tables are made from them.
         edges = materialize(relation_edges(lexicon))
         for name, rows in (("word_vertices", word_vertices(lexicon)), ("edges", edges),
                            ("related_vertices", related_vertices(edges))):
-            (materialize(rows.withColumn("load", F.lit(load).cast("bigint")))
+            (rows.withColumn("load", F.lit(load).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("load").parquet(f"{self.folder}/{name}"))
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from kosakata.operators import enrich, inference, vocabulary
 from kosakata.operators.graph import GraphStore
 from kosakata.plans.lexicon import LEXICON_COLUMNS, LexiconSources, build_lexicon
-from kosakata.sources.store import BatchTable, materialize
+from kosakata.sources.store import BatchTable
 
 ANNOTATION_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()),
@@ -79,7 +79,7 @@ class LexiconState:
         self.annotate_new(batch_id)
         lexicon = build_lexicon(new_words, self.src, self.models.rater)
         lexicon_path = f"{self.folder}/lexicon"
-        (materialize(lexicon.withColumn("batch_id", F.lit(batch_id).cast("bigint"))).write.mode("overwrite")
+        (lexicon.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(lexicon_path))
         self.graph.merge(self.lexicon().where(F.col("batch_id") == batch_id), batch_id)
         return new_words.count()
