@@ -1 +1,2 @@
-"""operators of kosakata."""
+"""DataFrame operators: cleaning and tokens, corpus quality, vocabulary, page
+extraction, enrichment, inference, graph, components, sentences, evaluation and reports."""

@@ -1 +1,2 @@
-"""streaming of kosakata."""
+"""Structured Streaming jobs over the article and search-event topics, and helpers
+to run them to completion with checkpoints."""
