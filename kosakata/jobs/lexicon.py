@@ -8,7 +8,6 @@ sentiment scores. Queries over sentiment take a caller's model; see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kosakata.functions.text import word_sentiment_label as label_of
 from kosakata.jobs.dataset import DEFAULT_CUTOFF, DataSet

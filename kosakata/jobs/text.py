@@ -7,7 +7,6 @@ as ``{table}.parquet``, and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kosakata.jobs.dataset import DEFAULT_CUTOFF, DataSet
 from kosakata.operators import quality, tokens, vocabulary
