@@ -81,8 +81,12 @@ def running_search_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_search_words(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = searches.parsed_searches(read_table(spark, folder, "search_messages"))
-    return searches.approx_distinct_words_per_day(parsed)
+    """Per-day distinct-word estimates kept as streaming HyperLogLog state over the topic."""
+    out = run_folder(spark, "distinct_words")
+    parsed = searches.parsed_searches(runner.file_stream(spark, _topic(folder, "search_messages")))
+    runner.run_available(searches.write_running_counts(
+        searches.approx_distinct_words_per_day(parsed), ["day"], f"{out}/days", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/days").select("day", "distinct_words")
 
 
 def normalize_search_term(spark: SparkSession, folder: str) -> DataFrame:
