@@ -48,7 +48,7 @@ def scan_article_archive(spark: SparkSession, path: str) -> DataFrame:
 def scan_crawled_urls(spark: SparkSession, path: str) -> DataFrame:
     """Distinct URLs named on archive lines that start with ``URL:``; empty when absent."""
     try:
-        lines = spark.read.text(path)
+        lines = spark.read.option("lineSep", "\n").text(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return spark.createDataFrame([], "url string")

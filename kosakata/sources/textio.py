@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text file or folder, column ``value``."""
-    return spark.read.text(path)
+def scan_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
+    """One row per line of a text file or folder, column ``value``.
+
+    Lines end at ``line_sep`` only (Spark's default also splits at a bare ``\r``).
+    """
+    return spark.read.option("lineSep", line_sep).text(path)
 
 
 def export_tokens(words: DataFrame, path: str, single_sorted_file: bool = False) -> None:

@@ -34,6 +34,15 @@ def test_archive_round_trip(spark, scratch):
     assert urls == {a[0] for a in ARTICLES} | {"tidak"}
 
 
+def test_archive_lines_end_only_at_newlines(spark, scratch):
+    # A made-up article whose content holds a carriage return before a 'URL:' text.
+    df = spark.createDataFrame([("https://e.example/9", "T", "a\rURL: https://x.example/2")],
+                               "url string, title string, content string")
+    archive.write_article_archive(df, f"{scratch}/a", "overwrite")
+    assert {r.url for r in archive.scan_crawled_urls(spark, f"{scratch}/a").collect()} == {"https://e.example/9"}
+    assert archive.scan_article_archive(spark, f"{scratch}/a").first().content == "a\rURL: https://x.example/2"
+
+
 def test_crawled_urls_of_missing_archive_is_empty(spark, scratch):
     assert archive.scan_crawled_urls(spark, f"{scratch}/nothing-here").count() == 0
 
