@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def scan_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """One row per line of a text file or folder, column ``value``.
 
-    Lines end at ``line_sep`` only (Spark's default also splits at a bare ``\r``).
+    Lines end at ``line_sep`` only (Spark's default also splits at a bare carriage return).
     """
     return spark.read.option("lineSep", line_sep).text(path)
 
