@@ -81,7 +81,13 @@ def running_search_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_search_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-day distinct-word estimates kept as streaming HyperLogLog state over the topic."""
+    """Per-day distinct-word estimates: one HyperLogLog sketch per day, merged per task."""
+    parsed = searches.parsed_searches(read_table(spark, folder, "search_messages"))
+    return searches.approx_distinct_words_per_day(parsed)
+
+
+def stream_approx_distinct_search_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The same estimates kept as streaming sketch state over the topic (one sketch per day)."""
     out = run_folder(spark, "distinct_words")
     parsed = searches.parsed_searches(runner.file_stream(spark, _topic(folder, "search_messages")))
     runner.run_available(searches.write_running_counts(

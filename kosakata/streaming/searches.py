@@ -112,12 +112,12 @@ def read_running_counts(spark, path: str, keys: list[str], mode: str = "complete
     return rows.select(*keys, "count")
 
 
-def approx_distinct_words_per_day(parsed: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_words_per_day(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``(day, distinct_words)``: HyperLogLog++ estimate of distinct searched words per UTC day.
 
     Copies of a message do not change a distinct count, so no de-duplication is
-    needed. ``rsd = 0.005`` (about 50 KB of sketch per day) keeps small daily
-    counts within 5 %; the state is one sketch per day.
+    needed. With ``rsd = 0.01`` (about 13 KB of sketch per day) nearly every day is
+    within 5 % of the exact count; lower ``rsd`` trades sketch size for accuracy.
     """
     return parsed.groupBy(tx.utc_date("received_at").alias("day")).agg(
         F.approx_count_distinct("searched_word", rsd).cast("bigint").alias("distinct_words")

@@ -23,6 +23,8 @@ def test_distinct_words_per_day_within_five_percent(spark, data_dir):
         exact = {r.day: r.n for r in parsed.groupBy(utc_date("received_at").alias("day"))
                  .agg(F.count_distinct("searched_word").alias("n")).collect()}
         est = {r.day: r.distinct_words for r in streams.approx_distinct_search_words(spark, folder).collect()}
+        streamed = {r.day: r.distinct_words for r in streams.stream_approx_distinct_search_words(spark, folder).collect()}
+        assert streamed == est
         assert set(est) == set(exact)
         good = sum(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in est)
         assert good >= 0.95 * len(est)
