@@ -35,7 +35,7 @@ def publish_articles(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "publish_articles")
     built = corpus.store_corpus(corpus.build_article_corpus(pages), out)
     articles.publish_articles(built, path=f"{out}/topic")
-    return spark.read.parquet(f"{out}/topic")
+    return spark.read.parquet(f"{out}/topic").select("url", "value")
 
 
 def stream_parse_searches(spark: SparkSession, folder: str) -> DataFrame:

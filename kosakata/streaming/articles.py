@@ -26,7 +26,7 @@ def publish_articles(corpus: DataFrame, path: str | None = None, kafka: dict | N
     if kafka is not None:
         msgs.select("key", F.encode("value", "UTF-8").alias("value")).write.format("kafka").options(**kafka).save()
     elif path is not None:
-        msgs.select("url", "value").write.mode("overwrite").parquet(path)
+        msgs.select("key", "value", "url").write.mode("overwrite").parquet(path)
     return msgs.select("url", "value")
 
 
