@@ -9,6 +9,8 @@ HTML5 tree-construction rules that matter for text extraction:
 * end tags of block elements close everything opened inside them; an end tag
   with no matching open element is ignored;
 * ``li``, ``dd``/``dt``, ``tr`` and ``td``/``th`` close their open siblings;
+* an end tag of a table or of one of its parts closes the cells left open inside;
+* a comment ends a text node, and CR LF or CR is read as LF;
 * void elements (``br``, ``img``, ``meta``, ...) never hold children;
 * ``script`` and ``style`` content is kept out of the text;
 * character references are decoded.
@@ -29,6 +31,8 @@ CLOSES_P = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SCOPE_BOUNDARY = frozenset("applet caption html table td th marquee object template".split())
+TABLE_PARTS = frozenset("table caption colgroup tbody thead tfoot tr td th".split())
+TABLE_SCOPE = frozenset(("html", "table", "template"))
 BUTTON_SCOPE = SCOPE_BOUNDARY | {"button"}
 FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 SPECIAL = frozenset(
@@ -148,6 +152,7 @@ class _Builder(HTMLParser):
         self.root = Element("#document", {}, None)
         self.stack: list[Element] = [self.root]
         self.elements: list[Element] = []
+        self.after_comment = False
 
     # -- helpers ---------------------------------------------------------
     def _in_scope(self, tag: str, boundary=SCOPE_BOUNDARY) -> bool:
@@ -222,7 +227,7 @@ class _Builder(HTMLParser):
                 self._pop_until(HEADINGS)
             return
         if tag in SPECIAL or tag in FORMATTING:
-            if self._in_scope(tag):
+            if self._in_scope(tag, TABLE_SCOPE if tag in TABLE_PARTS else SCOPE_BOUNDARY):
                 self._pop_until({tag})
             return
         # Any other end tag: close the nearest open element of that name unless
@@ -234,18 +239,22 @@ class _Builder(HTMLParser):
             if el.tag in SPECIAL:
                 return
 
+    def handle_comment(self, data):
+        self.after_comment = True
+
     def handle_data(self, data):
         parent = self.stack[-1]
-        if parent.children and isinstance(parent.children[-1], str):
+        if parent.children and isinstance(parent.children[-1], str) and not self.after_comment:
             parent.children[-1] += data
         else:
             parent.children.append(data)
+        self.after_comment = False
 
 
 def parse(html: str) -> Document:
     """Parse one page into a ``Document``."""
     b = _Builder()
-    b.feed(html)
+    b.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
     b.close()
     _renumber_ends(b.root, b.elements)
     return Document(b.root, b.elements)

@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from kosakata.sources.store import materialize
 
-MAX_ROUNDS = 200
+from kosakata.sources.store import materialize
 
 
 def _normalize(edges: DataFrame) -> DataFrame:
@@ -61,15 +60,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(pairs: DataFrame, a: str = "word_a", b: str = "word_b") -> DataFrame:
     """``(node, component)`` for every node of the pairs; component is the smallest node reached.
 
-    Raises ``RuntimeError`` if the rounds do not reach the fixed point.
+    Rounds go on until nothing changes, however long the paths are.
     """
-    nodes = pairs.select(F.col(a).alias("node")).unionByName(pairs.select(F.col(b).alias("node"))).distinct()
-    edges = materialize(_normalize(pairs.select(F.col(a).alias("u"), F.col(b).alias("v"))))
-    for _ in range(MAX_ROUNDS):
-        if _is_star_forest(edges):
-            break
+    pairs = materialize(pairs.select(F.col(a).alias("u"), F.col(b).alias("v")).distinct())
+    nodes = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    edges = materialize(_normalize(pairs))
+    while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     centre = edges.select(F.col("v").alias("node"), F.col("u").alias("component"))
     return nodes.join(centre, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
