@@ -11,12 +11,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kosakata.llm import bpe, decontaminate, exact_dedup, near_dedup, quality
+from kosakata.llm import (
+    bpe,
+    decontaminate,
+    exact_dedup,
+    html_text,
+    near_dedup,
+    personal_data,
+    quality,
+    secret_scan,
+    suffix_tree,
+    url_filter,
+)
 from kosakata.llm.texts import fold
 from kosakata.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 GOOD_SCORE = 0.3
+#: Sites and sections that the crawl allows or blocks: host, start of the path, decision.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -28,6 +46,16 @@ def _digest(text: Column | str) -> Column:
     return F.sha2(F.col(text).cast("binary") if isinstance(text, str) else text.cast("binary"), 256)
 
 
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+
+def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), rules)
+
+
 def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the decoded text."""
     path = tokenizer or tokenizer_path()
@@ -71,3 +99,38 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def group_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts, and the one that stays of each."""
     return exact_dedup.find_exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document by the suffix tree and by word counts; a seventh is held out."""
+    held_out = fold("doc_id", 7) == 2
+    scored = suffix_tree.score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scored.withColumn("held_out", held_out)
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract_text(read_table(spark, folder, "pages"), keep=["page_id", "url"])
+
+
+def scan_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and places."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", *(_count("known", k) for k in personal_data.KINDS),
+        _digest(secret_scan.span_list(F.col("known"))).alias("base_sha256"),
+        secret_scan.span_list(F.concat("known", "learnt")).alias("spans"),
+    )
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials of every document: counts, places, and how many are copied by several sources."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"), repository=["source", "lang"])
+    known = F.transform("known", lambda s: s.dropFields("secret"))
+    owned = F.transform("owned", lambda s: s.dropFields("secret"))
+    return found.select(
+        "doc_id", *(_count("known", k) for k in secret_scan.FORMS),
+        _digest(secret_scan.span_list(known)).alias("base_sha256"),
+        secret_scan.span_list(F.concat(known, owned)).alias("spans"),
+        "n_copied",
+    )
