@@ -126,14 +126,20 @@ def sentence_sentiment_label(compound: Column | str) -> Column:
     return F.when(s >= 0.05, "Positive").when(s <= -0.05, "Negative").otherwise("Neutral")
 
 
-def utc_text(ts: Column | str, fmt: str = "yyyy-MM-dd'T'HH:mm:ss") -> Column:
-    """Render a timestamp as UTC wall-clock text, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), fmt)
+def utc_clock(ts: Column | str) -> Column:
+    """A timestamp's UTC wall clock, without a zone; no step goes through the session's time zone."""
+    seconds = (F.unix_micros(_col(ts)) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
+
+
+def utc_text(ts: Column | str) -> Column:
+    """Render a timestamp as UTC text, ``yyyy-MM-ddTHH:mm:ss``."""
+    return F.replace(F.substring(utc_clock(ts).cast("string"), 1, 19), F.lit(" "), F.lit("T"))
 
 
 def utc_date(ts: Column | str) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+    """The UTC calendar day of a timestamp."""
+    return utc_clock(ts).cast("date")
 
 
 def _col(c: Column | str) -> Column:

@@ -17,6 +17,8 @@ from kosakata.sources import reports as report_store
 from kosakata.sources.store import BatchTable
 from kosakata.workspace import run_folder
 
+REPORTS = ("lexicon_size", "pos_distribution", "word_length_histogram", "token_funnel", "mean_word_length")
+
 
 def enrich_from_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return DataSet(spark, folder).lexicon_words
@@ -69,11 +71,10 @@ def words_of_length(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_relation_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Edges of the lexicon merged twice into a new graph folder; the second merge adds nothing."""
+    """Edges of the lexicon merged into a new graph folder."""
     ds = DataSet(spark, folder)
     store = graph.GraphStore(spark, run_folder(spark, "graph"))
     store.merge(ds.lexicon_relations, 0)
-    store.merge(ds.lexicon_relations, 0)
     return store.edges()
 
 
@@ -82,8 +83,8 @@ def merge_related_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _synonym_pairs(ds: DataSet) -> DataFrame:
-    # The lexicon rows already carry the lexicon words, so one stored frame serves both inputs.
-    rows = ds.lexicon_relations
+    # Synonyms come from the dictionary alone, so the wordnet relations are not built.
+    rows = ds.lexicon_words.select("word", "synonyms")
     return graph.synonym_network(graph.relation_edges(rows), rows.select("word"))
 
 
@@ -107,7 +108,7 @@ def lexicon_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(report_store.totals_as_report(reports.mean_word_length(words).withColumnRenamed("mean_length", "mean"), "mean_word_length"))
     )
     path = run_folder(spark, "reports") + "/reports"
-    report_store.write_reports(rows, path)
+    report_store.write_reports(rows, path, list(REPORTS))
     return report_store.read_reports(spark, path)
 
 
@@ -121,7 +122,7 @@ def refreshed_vocabulary(ds: DataSet, folder: str, cutoff=DEFAULT_CUTOFF) -> Bat
     return table
 
 
-def pending_words(spark: SparkSession, folder: str) -> DataFrame:
-    table = refreshed_vocabulary(DataSet(spark, folder), run_folder(spark, "refresh"))
+def pending_words(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    table = refreshed_vocabulary(DataSet(spark, folder), run_folder(spark, "refresh"), cutoff)
     return vocabulary.pending_words(table.read(), 0)
 

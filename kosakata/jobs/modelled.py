@@ -92,11 +92,8 @@ def scan_lexicon_csv(spark: SparkSession, folder: str, rater: Callable) -> DataF
 
 
 def load_word_graph(spark: SparkSession, folder: str, rater: Callable) -> graph.GraphStore:
-    """The lexicon of all records loaded twice into a new graph (the second load changes nothing)."""
-    stored = build_lexicon(spark, folder, rater)
-    store = lexicon_plan.load_word_graph(stored, run_folder(spark, "graph"), 0)
-    store.merge(stored, 0)
-    return store
+    """The lexicon of all records loaded into a new graph."""
+    return lexicon_plan.load_word_graph(build_lexicon(spark, folder, rater), run_folder(spark, "graph"), 0)
 
 
 def load_word_graph_edges(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
@@ -108,14 +105,12 @@ def word_profile(spark: SparkSession, folder: str, rater: Callable) -> DataFrame
     return graph.word_profile(store.word_vertices(), store.edges())
 
 
-def refreshed_state(spark: SparkSession, folder: str, annotator: Callable, rater: Callable,
+def refreshed_state(spark: SparkSession, folder: str, annotator: Callable | None, rater: Callable,
                     cutoff=DEFAULT_CUTOFF) -> LexiconState:
-    """State after the first load and one refresh (the refresh applied twice, to show it is idempotent)."""
+    """State after the first load and one refresh."""
     ds = DataSet(spark, folder)
     state = _state(ds, "refresh", annotator, rater)
     _first_load_and_refresh(ds, state, cutoff)
-    delta = refresh_delta(ds.records_before(cutoff), ds.records_from(cutoff))
-    state.apply_batch(ds.arrays_of(delta), 1)
     return state
 
 
@@ -123,24 +118,25 @@ def refresh_lexicon(spark: SparkSession, folder: str, annotator: Callable, rater
     return refreshed_state(spark, folder, annotator, rater).vocabulary.read()
 
 
-def merge_word_vertices(spark: SparkSession, folder: str, annotator: Callable, rater: Callable) -> DataFrame:
-    return refreshed_state(spark, folder, annotator, rater).graph.word_vertices()
+def merge_word_vertices(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
+    """Word vertices after the first load and one refresh; they need no annotations."""
+    return refreshed_state(spark, folder, None, rater).graph.word_vertices()
 
 
-def sentiment_distribution(spark: SparkSession, folder: str, annotator: Callable, rater: Callable) -> DataFrame:
-    return reports.sentiment_distribution(merge_word_vertices(spark, folder, annotator, rater))
+def sentiment_distribution(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
+    return reports.sentiment_distribution(merge_word_vertices(spark, folder, rater))
 
 
-def mean_sentiment(spark: SparkSession, folder: str, annotator: Callable, rater: Callable) -> DataFrame:
-    return reports.mean_sentiment(merge_word_vertices(spark, folder, annotator, rater))
+def mean_sentiment(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
+    return reports.mean_sentiment(merge_word_vertices(spark, folder, rater))
 
 
-def sentiment_entropy(spark: SparkSession, folder: str, annotator: Callable, rater: Callable) -> DataFrame:
-    return reports.sentiment_entropy(sentiment_distribution(spark, folder, annotator, rater))
+def sentiment_entropy(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
+    return reports.sentiment_entropy(sentiment_distribution(spark, folder, rater))
 
 
-def dominant_sentiment(spark: SparkSession, folder: str, annotator: Callable, rater: Callable) -> DataFrame:
-    return reports.dominant_sentiment(sentiment_distribution(spark, folder, annotator, rater))
+def dominant_sentiment(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
+    return reports.dominant_sentiment(sentiment_distribution(spark, folder, rater))
 
 
 def stream_lexicon_refresh(spark: SparkSession, folder: str, annotator: Callable, rater: Callable) -> DataFrame:

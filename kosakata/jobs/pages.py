@@ -30,9 +30,9 @@ def build_article_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.store_corpus(corpus.build_article_corpus(pages), run_folder(spark, "article_corpus"))
 
 
-def append_articles(spark: SparkSession, folder: str) -> DataFrame:
+def append_articles(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     pages = DataSet(spark, folder).table("news_pages")
-    return corpus.append_articles(spark, pages, DEFAULT_CUTOFF, run_folder(spark, "append_articles"))
+    return corpus.append_articles(spark, pages, cutoff, run_folder(spark, "append_articles"))
 
 
 def _number_range(pages: DataFrame) -> tuple[int, int]:
@@ -42,16 +42,16 @@ def _number_range(pages: DataFrame) -> tuple[int, int]:
     return (row["lo"] or 0), (row["hi"] or 0) + 20
 
 
-def candidate_urls(spark: SparkSession, folder: str) -> DataFrame:
+def candidate_urls(spark: SparkSession, folder: str, template: str = ARTICLE_URL_TEMPLATE) -> DataFrame:
     """Article numbers from the smallest seen to 20 past the largest, as site URLs."""
     lo, hi = _number_range(DataSet(spark, folder).table("news_pages"))
-    return corpus.candidate_urls(spark, lo, hi, ARTICLE_URL_TEMPLATE)
+    return corpus.candidate_urls(spark, lo, hi, template)
 
 
-def new_urls(spark: SparkSession, folder: str) -> DataFrame:
+def new_urls(spark: SparkSession, folder: str, template: str = ARTICLE_URL_TEMPLATE) -> DataFrame:
     pages = DataSet(spark, folder).table("news_pages")
     lo, hi = _number_range(pages)
-    return corpus.new_urls(corpus.candidate_urls(spark, lo, hi, ARTICLE_URL_TEMPLATE), pages)
+    return corpus.new_urls(corpus.candidate_urls(spark, lo, hi, template), pages)
 
 
 def write_article_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,6 @@ def write_article_archive(spark: SparkSession, folder: str) -> DataFrame:
     pages = DataSet(spark, folder).table("news_pages")
     out = run_folder(spark, "article_archive")
     articles = corpus.store_corpus(corpus.build_article_corpus(pages), out)
-    archive.write_article_archive(articles, f"{out}/archive", "overwrite")
     return archive.article_blocks(articles)
 
 

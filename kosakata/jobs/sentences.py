@@ -27,7 +27,7 @@ def match_sentences(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_polarity(spark: SparkSession, folder: str) -> DataFrame:
     ds = DataSet(spark, folder)
-    return sentences.sentence_polarity(_matched(ds), ds.table("valence_lexicon"))
+    return sentences.sentence_polarity(materialize(_matched(ds)), ds.table("valence_lexicon"))
 
 
 def sentence_sentiment_analysis(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,18 +79,18 @@ def scan_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary.scan_vocabulary(spark.read.parquet(stored.table_path), 0)
 
 
-def new_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def new_tokens(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     ds = DataSet(spark, folder)
-    earlier = vocabulary.build_vocabulary(ds.arrays_of(ds.records_before(DEFAULT_CUTOFF)))
-    return vocabulary.new_tokens(ds.arrays_of(ds.records_from(DEFAULT_CUTOFF)), earlier)
+    earlier = vocabulary.build_vocabulary(ds.arrays_of(ds.records_before(cutoff)))
+    return vocabulary.new_tokens(ds.arrays_of(ds.records_from(cutoff)), earlier)
 
 
-def append_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+def append_vocabulary(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Append the post-cutoff batch twice to a stored vocabulary; one row per run."""
     ds = DataSet(spark, folder)
     table = vocabulary.vocabulary_table(spark, run_folder(spark, "append_vocabulary") + "/vocabulary")
-    table.write_batch(vocabulary.build_vocabulary(ds.arrays_of(ds.records_before(DEFAULT_CUTOFF))), 0)
-    batch = ds.arrays_of(ds.records_from(DEFAULT_CUTOFF))
+    table.write_batch(vocabulary.build_vocabulary(ds.arrays_of(ds.records_before(cutoff))), 0)
+    batch = ds.arrays_of(ds.records_from(cutoff))
     runs = []
     for run in (1, 2):
         added, total = vocabulary.append_vocabulary(table, batch, 1)

@@ -12,10 +12,15 @@ from kosakata.functions.wordsets import WordList, member
 
 def content_tokens(texts: DataFrame, column: str, stopwords: WordList, out: str = "tokens") -> DataFrame:
     """Adds ``out``: lowercased letter-and-digit runs of ``column`` that are not stop words."""
+    runs = tx.content_word_runs(column)
     stop = stopwords.inline()
-    if stop is None:
-        raise ValueError("stop list too large to inline for content tokens")
-    return texts.withColumn(out, F.filter(tx.content_word_runs(column), lambda t: ~member(t, stop)))
+    if stop is not None:
+        return texts.withColumn(out, F.filter(runs, lambda t: ~member(t, stop)))
+    # A long list is joined to the distinct words of each distinct text.
+    words = texts.select(column).distinct().select(column, F.explode(F.array_distinct(runs)).alias("word"))
+    listed = words.join(stopwords.words, "word", "left_semi").groupBy(column).agg(F.collect_list("word").alias("_listed"))
+    kept = F.filter(runs, lambda t: ~F.array_contains(F.coalesce("_listed", F.array().cast("array<string>")), t))
+    return texts.join(listed, column, "left").select(*texts.columns, kept.alias(out))
 
 
 def overlap_scores(pred, ref) -> tuple[F.Column, F.Column, F.Column]:
@@ -30,15 +35,12 @@ def overlap_scores(pred, ref) -> tuple[F.Column, F.Column, F.Column]:
 
 def ngram_overlap(pairs: DataFrame, candidate: str, reference: str, stopwords: WordList, n: int = 2) -> DataFrame:
     """Adds precision, recall and f1 of the content-token n-grams of two text columns."""
-    stop = stopwords.inline()
-    if stop is None:
-        raise ValueError("stop list too large to inline for content tokens")
-
-    def grams(c):
-        return tx.ngrams(F.filter(tx.content_word_runs(F.coalesce(F.col(c), F.lit(""))), lambda t: ~member(t, stop)), n)
-
-    precision, recall, f1 = overlap_scores(grams(candidate), grams(reference))
-    return pairs.select("*", precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
+    texts = {"_candidate": candidate, "_reference": reference}
+    tokens = pairs.select("*", *(F.coalesce(c, F.lit("")).alias(name) for name, c in texts.items()))
+    for name in texts:
+        tokens = content_tokens(tokens, name, stopwords, f"{name}_tokens")
+    precision, recall, f1 = overlap_scores(*(tx.ngrams(f"{name}_tokens", n) for name in texts))
+    return tokens.select(*pairs.columns, precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
 
 
 def macro_scores(scored: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ DICTIONARY_FIELDS = T.StructType([
     T.StructField("derived_words", _STRINGS),
 ])
 
-_ASCII_WORD = re.compile(r"[A-Za-z]+")
+_ASCII_WORD = re.compile(r"\b[A-Za-z]+\b")
 
 
 def dictionary_page_fields(html: str) -> dict:
@@ -182,7 +182,7 @@ def dictionary_page_fields(html: str) -> dict:
                 if link is not None:
                     out[field].append(link.text().strip())
                 break
-    header = next((th for th in doc.find_all("th", within=table) if th.text() == STEM_HEADER), None)
+    header = next((th for th in doc.find_all("th") if th.text() == STEM_HEADER), None)
     row = doc.find_next(header, "tr") if header is not None else None
     span = doc.find_next(row, "span") if row is not None else None
     if span is not None:

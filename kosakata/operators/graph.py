@@ -35,6 +35,7 @@ EMPTY_MARKER = "tiada maklumat"
 """Dictionary text meaning "no information"; never becomes an edge."""
 
 VERTEX_COLUMNS = ("name", "definitions", "part_of_speech", "sentiment_score", "sentiment_label")
+VERTEX_SCHEMA = "name string, definitions array<string>, part_of_speech string, sentiment_score double, sentiment_label string"
 EDGE_SCHEMA = T.StructType([
     T.StructField("src", T.StringType()),
     T.StructField("rel", T.StringType()),
@@ -46,13 +47,15 @@ EDGE_SCHEMA = T.StructType([
 def relation_edges(lexicon: DataFrame) -> DataFrame:
     """Distinct typed edges from each lexicon word to its trimmed relation values.
 
-    NULL, empty and 'tiada maklumat' values (any case, after trimming) are skipped.
+    Relation columns that the rows lack give no edges. NULL, empty and 'tiada maklumat' values (any case, after trimming) are skipped.
     """
     def tagged(label: str, rel: str):
         return lambda v: F.struct(F.lit(rel).alias("rel"), F.lit(label).alias("dst_label"), tx.strip(v).alias("dst"))
 
     parts = []
     for column, label, rel in RELATION_COLUMNS:
+        if column not in lexicon.columns:
+            continue
         values = F.array(F.col(column)) if column == "stemmed_word" else F.coalesce(
             F.col(column), F.array().cast("array<string>"))
         parts.append(F.transform(values, tagged(label, rel)))
@@ -99,7 +102,7 @@ class GraphStore:
         """One vertex per word, with the properties of the latest load holding it."""
         rows = read_or_none(self.spark, f"{self.folder}/word_vertices")
         if rows is None:
-            raise FileNotFoundError(f"{self.folder}: no graph loaded yet")
+            return self.spark.createDataFrame([], VERTEX_SCHEMA)
         latest = rows.groupBy("name").agg(
             F.max_by(F.struct(*VERTEX_COLUMNS[1:]), F.col("load")).alias("v")
         )

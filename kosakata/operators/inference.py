@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kosakata.functions.shipping import ship_package
-
+from kosakata.sources.tables import spread
 
 _OK = T.StructField("model_ok", T.BooleanType())
 
@@ -82,7 +82,7 @@ def apply_model(
     if skip_null:
         distinct = distinct.where(F.col(key).isNotNull())
     ship_package()
-    return distinct.distinct().mapInPandas(run, schema)
+    return spread(distinct.distinct(), key).mapInPandas(run, schema)
 
 
 def star_weight(label) -> F.Column:
@@ -157,16 +157,33 @@ def tag_texts(texts: DataFrame, column: str, tagger: Callable) -> DataFrame:
     return tagged.select(column, "tag")
 
 
+class _Summarizer:
+    """A summariser with its lengths set, offering the same optional methods."""
+
+    def __init__(self, model: Callable, lengths: dict[str, int]):
+        self.model, self.lengths = model, lengths
+
+    def __call__(self, text: str) -> str:
+        return self.model(text, **self.lengths)
+
+    def setup(self) -> None:
+        if hasattr(self.model, "setup"):
+            self.model.setup()
+
+    def predict_batch(self, texts: list[str]) -> list[str]:
+        if hasattr(self.model, "predict_batch"):
+            return self.model.predict_batch(texts, **self.lengths)
+        raise NotImplementedError
+
+
 def summarize_texts(texts: DataFrame, column: str, summarizer: Callable,
                     min_length: int = 10, max_length: int = 50) -> DataFrame:
     """``(column, summary)`` for each distinct non-NULL text; a failure gives the text itself.
 
     The summariser is called as ``summarizer(text, min_length=..., max_length=...)``
-    and should not sample.
+    and should not sample; ``predict_batch(texts, ...)`` gets the same lengths.
     """
-    def call(text):
-        return summarizer(text, min_length=min_length, max_length=max_length)
-
-    done = apply_model(texts, column, call, [T.StructField("summary", T.StringType())],
+    model = _Summarizer(summarizer, {"min_length": min_length, "max_length": max_length})
+    done = apply_model(texts, column, model, [T.StructField("summary", T.StringType())],
                        lambda out: (None if out is None else str(out),))
     return done.select(column, F.when(F.col("model_ok"), F.col("summary")).otherwise(F.col(column)).alias("summary"))

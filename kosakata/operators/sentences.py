@@ -43,7 +43,7 @@ def match_sentences(sentences: DataFrame, words: DataFrame) -> DataFrame:
     if hi == 0:
         return sentences.select("doc_id", "sentence_no", "sentence", F.lit(None).cast("string").alias("matched_word")).limit(0)
     runs = sentences.select(
-        "doc_id", "sentence_no", "sentence",
+        "doc_id", "sentence_no",
         F.explode(F.array_distinct(F.regexp_extract_all(F.lower("sentence"), F.lit(cls), 0))).alias("run"),
     )
     distinct_runs = runs.select("run").distinct()
@@ -56,10 +56,8 @@ def match_sentences(sentences: DataFrame, words: DataFrame) -> DataFrame:
         )).alias("sub"),
     ).distinct()
     best_per_run = subs.join(lexicon, "sub").groupBy("run").agg(F.min("o").alias("o"))
-    best = runs.join(best_per_run, "run").groupBy("doc_id", "sentence_no").agg(
-        F.min("o").alias("o"), F.any_value("sentence").alias("sentence")
-    )
-    return best.select("doc_id", "sentence_no", "sentence", F.col("o.word").alias("matched_word"))
+    best = runs.join(best_per_run, "run").groupBy("doc_id", "sentence_no").agg(F.min("o").alias("o"))
+    return sentences.join(best, ["doc_id", "sentence_no"]).select("doc_id", "sentence_no", "sentence", F.col("o.word").alias("matched_word"))
 
 
 def sentence_polarity(matched: DataFrame, valence: DataFrame) -> DataFrame:

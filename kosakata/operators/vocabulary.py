@@ -47,23 +47,16 @@ def new_tokens(batch_arrays: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return batch_words.join(vocabulary.select("word"), "word", "left_anti")
 
 
-BROADCAST_KEYS_LIMIT = 2_000_000
-"""Most candidate words sent to every task to probe a large stored table."""
-
-
-def unseen(candidates: DataFrame, known: DataFrame, key: str = "word", limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
+def unseen(candidates: DataFrame, known: DataFrame, key: str = "word") -> DataFrame:
     """Rows of ``candidates`` whose ``key`` does not occur in ``known``.
 
-    A batch's candidates are few next to the stored table. When there are at
-    most ``limit`` of them they are broadcast to probe ``known`` in place (a
-    semi-join that never shuffles the stored table), and only the few hits are
-    joined back; above the limit this falls back to a shuffled anti-join.
+    A batch's candidates are few next to the stored table. They probe it with a
+    semi-join, where Spark broadcasts them by their measured size and leaves the
+    stored table in place; only the hits are joined back.
     """
     staged = materialize(candidates)
-    if staged.limit(limit + 1).count() <= limit:
-        hits = known.select(key).join(F.broadcast(staged.select(key).distinct()), key, "left_semi")
-        return staged.join(hits.distinct(), key, "left_anti")
-    return staged.join(known.select(key), key, "left_anti")
+    hits = known.select(key).join(staged.select(key), key, "left_semi").distinct()
+    return staged.join(hits, key, "left_anti")
 
 
 def delta_vocabulary(batch_arrays: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:

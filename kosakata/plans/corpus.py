@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kosakata.operators.extract import ArticleLayout, parse_news_pages
 from kosakata.sources import archive
-from kosakata.sources.store import materialize
-
+from kosakata.sources.store import BatchTable, materialize
+
+STORED_ARTICLE = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
 CORPUS_COLUMNS = ("url", "page_id", "fetched_at", "title", "content")
 
 
 def latest_good_fetch(pages: DataFrame) -> DataFrame:
     """Per URL, the successful fetch (status 200, HTML present) with the latest time.
 
-    Ties go to the larger ``page_id``. ``max_by`` is combinable, so a URL fetched
-    very often is reduced inside each task before the shuffle.
+    Ties go to the larger ``page_id``. The fetch is chosen from narrow columns; only
+    the chosen pages' HTML is then read on.
     """
     good = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    best = good.groupBy("url").agg(
-        F.max_by(F.struct("page_id", "fetched_at", "html"), F.struct("fetched_at", "page_id")).alias("b")
-    )
-    return best.select("url", "b.page_id", "b.fetched_at", "b.html")
+    best = good.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("b")).select("b.page_id")
+    return good.join(best, "page_id", "left_semi").select("url", "page_id", "fetched_at", "html")
 
 
 def build_article_corpus(pages: DataFrame, layout: ArticleLayout = ArticleLayout()) -> DataFrame:
@@ -31,7 +36,12 @@ def build_article_corpus(pages: DataFrame, layout: ArticleLayout = ArticleLayout
     Only the chosen fetch of each URL is parsed; it must pass the section check
     and contain an article, with no fall-back to an older fetch.
     """
-    parsed = parse_news_pages(latest_good_fetch(pages), layout)
+    return parsed_articles(latest_good_fetch(pages), layout)
+
+
+def parsed_articles(fetches: DataFrame, layout: ArticleLayout = ArticleLayout()) -> DataFrame:
+    """Corpus rows of the fetches whose page passes the section check and has an article."""
+    parsed = parse_news_pages(fetches, layout)
     return parsed.where(F.col("section_ok") & F.col("has_article")).select(*CORPUS_COLUMNS)
 
 
@@ -51,19 +61,17 @@ def append_articles(spark: SparkSession, pages: DataFrame, cutoff, folder: str,
     archive, to which the delta is appended. With no new article, nothing is
     written for the delta. Existing rows are never changed.
     """
-    table = f"{folder}/corpus"
-    existing = build_article_corpus(pages.where(F.col("fetched_at") < F.lit(cutoff)), layout)
-    (existing.select("url", "title", "content", F.lit(0).cast("bigint").alias("batch_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
-    archive.write_article_archive(spark.read.parquet(table), f"{folder}/archive", "overwrite")
-    known = spark.read.parquet(table).where("batch_id < 1").select("url")
-    delta = (build_article_corpus(pages, layout).join(known, "url", "left_anti")
-             .select("url", "title", "content", F.lit(1).cast("bigint").alias("batch_id")))
-    delta = materialize(delta)
+    table = BatchTable(spark, f"{folder}/corpus", STORED_ARTICLE)
+    table.write_batch(build_article_corpus(pages.where(F.col("fetched_at") < F.lit(cutoff)), layout), 0)
+    existing = table.before(1)
+    archive.write_article_archive(existing, f"{folder}/archive", "overwrite")
+    # Known URLs go before the pages are parsed; no older fetch of theirs is a new article.
+    unknown = latest_good_fetch(pages).join(existing.select("url"), "url", "left_anti")
+    delta = materialize(parsed_articles(unknown, layout))
     if not delta.isEmpty():
-        delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table)
+        table.write_batch(delta, 1)
         archive.write_article_archive(delta, f"{folder}/archive", "append")
-    return spark.read.parquet(table).select("url", "title", "content", F.col("batch_id").cast("bigint"))
+    return table.read()
 
 
 def candidate_urls(spark: SparkSession, lo: int, hi: int, template: str) -> DataFrame:

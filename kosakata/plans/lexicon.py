@@ -13,10 +13,14 @@ from kosakata.operators import enrich, inference
 from kosakata.operators.graph import GraphStore
 from kosakata.sources import csvio
 
+SINGLE_VALUES = ("word", "stemmed_word", "part_of_speech", "sentiment_label")
 LEXICON_COLUMNS = (
     "word", "stemmed_word", "definitions", "part_of_speech", "contexts", "synonyms", "antonyms", "derived_words",
     "hypernyms", "hyponyms", "meronyms", "holonyms", "sentiment_score", "sentiment_label",
 )
+LEXICON_SCHEMA = ", ".join(
+    f"{c} {'double' if c == 'sentiment_score' else 'string' if c in SINGLE_VALUES else 'array<string>'}" for c in LEXICON_COLUMNS
+)
 
 
 @dataclass
@@ -59,7 +63,7 @@ def store_lexicon(lexicon: DataFrame, folder: str) -> DataFrame:
     return stored
 
 
-def load_word_graph(lexicon: DataFrame, folder: str, load: int = 0) -> GraphStore:
+def load_word_graph(lexicon: DataFrame, folder: str, load: int) -> GraphStore:
     """Merge a lexicon into the word graph under ``folder`` as load ``load``."""
     store = GraphStore(lexicon.sparkSession, folder)
     store.merge(lexicon, load)

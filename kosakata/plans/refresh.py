@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 
 from kosakata.operators import enrich, inference, vocabulary
 from kosakata.operators.graph import GraphStore
-from kosakata.plans.lexicon import LEXICON_COLUMNS, LexiconSources, build_lexicon
-from kosakata.sources.store import BatchTable
+from kosakata.plans.lexicon import LEXICON_COLUMNS, LEXICON_SCHEMA, LexiconSources, build_lexicon
+from kosakata.sources.store import BatchTable, read_or_none
 
 ANNOTATION_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()),
@@ -37,9 +37,12 @@ ANNOTATION_SCHEMA = T.StructType([
 
 @dataclass
 class Models:
-    """Caller models: ``annotator(word) -> (sentiment, [pos tags])``, ``rater(word) -> (label, confidence)``."""
+    """Caller models: ``annotator(word) -> (sentiment, [pos tags])``, ``rater(word) -> (label, confidence)``.
 
-    annotator: Callable
+    Without an annotator words are scored but not annotated.
+    """
+
+    annotator: Callable | None
     rater: Callable
 
 
@@ -76,7 +79,8 @@ class LexiconState:
         added = vocabulary.delta_vocabulary(batch_arrays, before, batch_id)
         self.vocabulary.write_batch(added, batch_id)
         new_words = self.vocabulary.read().where(F.col("batch_id") == batch_id)
-        self.annotate_new(batch_id)
+        if self.models.annotator is not None:
+            self.annotate_new(batch_id)
         lexicon = build_lexicon(new_words, self.src, self.models.rater)
         lexicon_path = f"{self.folder}/lexicon"
         (lexicon.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
@@ -116,8 +120,10 @@ class LexiconState:
         return kept.unionByName(now)
 
     def lexicon(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/lexicon").select(
-            *LEXICON_COLUMNS, F.col("batch_id").cast("bigint"))
+        rows = read_or_none(self.spark, f"{self.folder}/lexicon")
+        if rows is None:
+            return self.spark.createDataFrame([], f"{LEXICON_SCHEMA}, batch_id bigint")
+        return rows.select(*LEXICON_COLUMNS, F.col("batch_id").cast("bigint"))
 
 
 def refresh_delta(earlier_records: DataFrame, later_records: DataFrame) -> DataFrame:

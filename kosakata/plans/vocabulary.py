@@ -29,5 +29,5 @@ def build_and_store_vocabulary(ds, folder: str, single_sorted_file: bool = False
     stored = table.read()
     textio.export_tokens(stored, f"{folder}/tokens", single_sorted_file)
     funnel = quality.token_funnel(ds.token_records, ds.stopwords, ds.english)
-    reports.write_reports(reports.totals_as_report(funnel, "token_funnel"), f"{folder}/reports")
+    reports.write_reports(reports.totals_as_report(funnel, "token_funnel"), f"{folder}/reports", ["token_funnel"])
     return StoredVocabulary(stored, table.path, f"{folder}/tokens", f"{folder}/reports")

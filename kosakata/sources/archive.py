@@ -39,8 +39,8 @@ def scan_article_archive(spark: SparkSession, path: str) -> DataFrame:
     blocks = blocks.where(F.col("value") != "")
     parts = F.split("value", "\n", 3)
     return blocks.select(
-        F.regexp_extract(parts[0], r"^URL: (.*)$", 1).alias("url"),
-        F.regexp_extract(parts[1], r"^Title: (.*)$", 1).alias("title"),
+        parts[0].substr(F.lit(len("URL: ") + 1), F.length(parts[0])).alias("url"),
+        parts[1].substr(F.lit(len("Title: ") + 1), F.length(parts[1])).alias("title"),
         F.expr("substr(value, instr(value, 'Content:\\n') + 9)").alias("content"),
     )
 

@@ -37,16 +37,16 @@ _READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "tr
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options: str) -> None:
     writer = df.write.mode(mode)
-    for k, v in _WRITE_OPTIONS.items():
+    for k, v in (_WRITE_OPTIONS | options).items():
         writer = writer.option(k, v)
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options: str) -> DataFrame:
     reader = spark.read
-    for k, v in _READ_OPTIONS.items():
+    for k, v in (_READ_OPTIONS | options).items():
         reader = reader.option(k, v)
     if schema is not None:
         reader = reader.schema(schema)
@@ -129,15 +129,17 @@ def scan_sentence_results(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_gold_summaries(gold: DataFrame, path: str) -> None:
-    write_csv(gold.select("sentence", "reference_summary"), path)
+    """Write ``sentence`` and ``reference_summary``; an empty text is quoted, which tells it from NULL."""
+    write_csv(gold.select("sentence", "reference_summary"), path, emptyValue='""')
 
 
 def scan_gold_summaries(spark: SparkSession, path: str) -> DataFrame:
-    """``(sentence, reference_summary)`` rows of a gold-summary CSV; an empty field is NULL.
+    """``(sentence, reference_summary)`` rows of a gold-summary CSV; an empty field is NULL unless quoted.
 
     Raises ``ValueError`` when the file has no ``sentence`` column.
     """
-    raw = read_csv(spark, path)
+    # With a null mark that no text holds, a quoted empty field stays an empty text.
+    raw = read_csv(spark, path, nullValue="\0")
     if "sentence" not in raw.columns:
         raise ValueError(f"{path}: no 'sentence' column in the header {raw.columns}")
     summary = F.col("reference_summary") if "reference_summary" in raw.columns else F.lit(None).cast("string")

@@ -12,12 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ARTICLE_SCHEMA = T.StructType([
-    T.StructField("url", T.StringType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("content", T.StringType()),
-])
-
 SEARCH_EVENT_SCHEMA = T.StructType([
     T.StructField("timestamp", T.StringType()),
     T.StructField("searched_word", T.StringType()),
@@ -31,35 +25,35 @@ SEARCH_EVENT_SCHEMA = T.StructType([
 """The eight-field search event, as published by the search job."""
 
 
-def _is_json_object(value) -> F.Column:
-    # json_object_keys is NULL for NULL, invalid or truncated JSON and for non-objects.
-    return F.json_object_keys(value).isNotNull()
+def _parsed_object(value: str) -> F.Column:
+    # As the only element of an array: trailing text, a second value or a bare
+    # scalar then fail, which a JSON parser alone would let pass.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    is_object = F.startswith(F.schema_of_variant(F.try_variant_get(whole, "$[0]", "variant")), F.lit("OBJECT"))
+    alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
+    return F.when(is_object & alone, F.try_variant_get(whole, "$[0]", "variant"))
+
+
+def _string_field(parsed: str, name: str) -> F.Column:
+    """A field's text; NULL when it is missing, null or not a string."""
+    field = F.try_variant_get(parsed, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(parsed, f"$.{name}", "string"))
 
 
 def decode_articles(messages: DataFrame) -> DataFrame:
     """Article records from ``(msg_offset, published_at, value)`` messages.
 
     A message gives a record only when its value is a JSON object with a
-    non-null ``url`` and a non-null ``content``. ``doc_id`` is the message
-    offset. Copies of a message are not removed here (see ``article_records``).
+    ``url`` and a ``content`` that are strings; a ``title`` that is none is NULL.
+    ``doc_id`` is the message offset; further columns of the messages are kept. Copies of a message are not removed here (see ``article_records``).
     """
-    # The JSON is parsed once into a struct column; Catalyst keeps that
-    # projection separate instead of repeating the parse for every field.
-    parsed = messages.select(
-        "msg_offset", "published_at",
-        _is_json_object(F.col("value")).alias("ok"),
-        F.from_json("value", ARTICLE_SCHEMA).alias("a"),
-    )
-    return (
-        parsed.where(F.col("ok") & F.col("a.url").isNotNull() & F.col("a.content").isNotNull())
-        .select(
-            F.col("msg_offset").alias("doc_id"),
-            "published_at",
-            F.col("a.url").alias("url"),
-            F.col("a.title").alias("title"),
-            F.col("a.content").alias("content"),
-        )
+    # The JSON is parsed once; Catalyst keeps that projection apart from the fields'.
+    own = [c for c in messages.columns if c not in ("msg_offset", "value")]
+    parsed = messages.select("msg_offset", *own, _parsed_object("value").alias("a"))
+    fields = parsed.select(
+        F.col("msg_offset").alias("doc_id"), *own, *(_string_field("a", f).alias(f) for f in ("url", "title", "content"))
     )
+    return fields.where(F.col("url").isNotNull() & F.col("content").isNotNull())
 
 
 def article_records(messages: DataFrame) -> DataFrame:
@@ -75,7 +69,7 @@ def parse_search_events(messages: DataFrame) -> DataFrame:
     """
     parsed = messages.select(
         "msg_offset", "received_at",
-        _is_json_object(F.col("value")).alias("ok"),
+        _parsed_object("value").isNotNull().alias("ok"),
         F.from_json("value", SEARCH_EVENT_SCHEMA).alias("ev"),
     )
     ok = F.col("ok")
@@ -89,8 +83,24 @@ def parse_search_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def kafka_topic(reader, servers: str, topic: str, **options: str) -> DataFrame:
-    """Read a Kafka topic into the ``(msg_offset, received_at, value)`` shape.
+def broker_messages(records: DataFrame, time: str = "received_at") -> DataFrame:
+    """Topic messages from broker records ``(partition, offset, timestamp, value)`` with binary values.
+
+    Offsets repeat in each partition, so ``msg_offset`` packs both: the offset in the
+    upper bits, the partition in the lowest 16. ``time`` names the broker's time:
+    ``published_at`` for articles, ``received_at`` for searches.
+    """
+    return records.select(
+        (F.shiftleft(F.col("offset").cast("bigint"), 16) + F.col("partition")).alias("msg_offset"),
+        F.col("timestamp").alias(time),
+        F.col("value").cast("string").alias("value"),
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+    )
+
+
+def kafka_topic(reader, servers: str, topic: str, time: str = "received_at", **options: str) -> DataFrame:
+    """Read a Kafka topic as messages (see ``broker_messages``).
 
     ``reader`` is ``spark.read`` or ``spark.readStream``. Needs the Spark Kafka
     connector on the class path.
@@ -98,8 +108,4 @@ def kafka_topic(reader, servers: str, topic: str, **options: str) -> DataFrame:
     r = reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
     for k, v in options.items():
         r = r.option(k, v)
-    return r.load().select(
-        F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("received_at"),
-        F.col("value").cast("string").alias("value"),
-    )
+    return broker_messages(r.load(), time)

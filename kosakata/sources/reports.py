@@ -27,10 +27,15 @@ def totals_as_report(df: DataFrame, report: str) -> DataFrame:
     )
 
 
-def write_reports(rows: DataFrame, path: str) -> None:
-    """Store report rows, replacing only the reports present in ``rows``."""
+def write_reports(rows: DataFrame, path: str, names: list[str]) -> None:
+    """Store report rows, replacing all earlier rows of the reports ``names`` and of no other.
+
+    A row without an item marks each report as computed, so that one without figures
+    loses its old ones too.
+    """
+    marks = rows.sparkSession.createDataFrame([(n, None, None) for n in names], "report string, item string, value double")
     (
-        rows.select("item", "value", "report")
+        rows.select("report", "item", "value").unionByName(marks).select("item", "value", "report")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report")
@@ -39,4 +44,4 @@ def write_reports(rows: DataFrame, path: str) -> None:
 
 
 def read_reports(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("report", "item", "value")
+    return spark.read.parquet(path).where("item is not null").select("report", "item", "value")

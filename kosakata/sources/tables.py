@@ -28,13 +28,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a narrow input so Python or regex stages use every core.
+    """Hash-partition a narrow input by its keys, so Python stages use every core.
 
-    A small table stored as one row group is read by one task; a large table
-    already arrives in many splits and is left alone.
+    A small table stored as one row group would otherwise be read by one task. The
+    number of partitions comes from the session alone: asking the plan for its own
+    would run it.
     """
     spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    target = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(target, *keys)

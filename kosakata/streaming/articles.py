@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kosakata.sources.messages import decode_articles
+from kosakata.operators.monitoring import current_versions
+from kosakata.sources.messages import broker_messages, decode_articles
+from kosakata.streaming import runner
 
 
 def article_messages(corpus: DataFrame) -> DataFrame:
@@ -52,3 +54,24 @@ def lexicon_refresh_batches(to_arrays: Callable[[DataFrame], DataFrame], state)
         state.apply_batch(to_arrays(records), epoch_id + 1)
 
     return apply
+
+
+VERSION_ORDER = ("published_at", "offset", "partition")
+
+
+def ingest_articles(records: DataFrame, folder: str) -> DataFrame:
+    """Take a stream of broker records and return the current version of each article.
+
+    ``records`` has the broker's ``partition``, ``offset``, ``timestamp`` and binary
+    ``value``. Each micro-batch stores its latest message per URL under its own
+    partition; reading takes the latest of all, so late, repeated and replayed
+    messages change nothing. The stream resumes from its checkpoint under ``folder``.
+    """
+    store = runner.epoch_partitions(f"{folder}/articles")
+    articles = decode_articles(broker_messages(records, "published_at")).drop("doc_id")
+    runner.run_available(
+        articles.writeStream.foreachBatch(lambda batch, epoch: store(current_versions(batch, *VERSION_ORDER), epoch))
+        .option("checkpointLocation", f"{folder}/checkpoint")
+    )
+    stored = records.sparkSession.read.schema(articles.schema).parquet(f"{folder}/articles")
+    return current_versions(stored, *VERSION_ORDER).select("url", "title", "content", *VERSION_ORDER[:1], "partition", "offset")
