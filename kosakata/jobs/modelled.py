@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosakata.jobs.dataset import DEFAULT_CUTOFF, DataSet
-from kosakata.operators import enrich, evaluate, graph, inference, reports, sentences, vocabulary
+from kosakata.operators import enrich, evaluate, graph, inference, monitoring, reports, sentences, vocabulary
 from kosakata.plans import lexicon as lexicon_plan
 from kosakata.plans.refresh import LexiconState, Models, refresh_delta
 from kosakata.sources import csvio
@@ -114,6 +114,16 @@ def refreshed_state(spark: SparkSession, folder: str, annotator: Callable | None
     return state
 
 
+def compact_lexicon_tables(spark: SparkSession, folder: str, annotator: Callable, rater: Callable) -> DataFrame:
+    """The vocabulary after monthly refreshes whose stored batches were then merged."""
+    ds = DataSet(spark, folder)
+    state = _state(ds, "compact", annotator, rater)
+    taken = materialize(monitoring.refresh_batches(ds.records))
+    for batch_id in sorted(r.batch_id for r in taken.select("batch_id").distinct().collect()):
+        state.apply_batch(ds.arrays_of(taken.where(F.col("batch_id") == batch_id)), batch_id)
+    return state.compact(f"{state.folder}/compacted").vocabulary.read()
+
+
 def refresh_lexicon(spark: SparkSession, folder: str, annotator: Callable, rater: Callable) -> DataFrame:
     return refreshed_state(spark, folder, annotator, rater).vocabulary.read()
 

@@ -13,10 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kosakata.functions import text as tx
-from kosakata.sources.store import materialize, read_or_none
+from kosakata.sources.store import BatchTable, materialize
 
 # Lexicon column, the label of the vertex it points to, and the edge type.
 RELATION_COLUMNS = (
@@ -36,12 +35,7 @@ EMPTY_MARKER = "tiada maklumat"
 
 VERTEX_COLUMNS = ("name", "definitions", "part_of_speech", "sentiment_score", "sentiment_label")
 VERTEX_SCHEMA = "name string, definitions array<string>, part_of_speech string, sentiment_score double, sentiment_label string"
-EDGE_SCHEMA = T.StructType([
-    T.StructField("src", T.StringType()),
-    T.StructField("rel", T.StringType()),
-    T.StructField("dst_label", T.StringType()),
-    T.StructField("dst", T.StringType()),
-])
+EDGE_SCHEMA = "src string, rel string, dst_label string, dst string"
 
 
 def relation_edges(lexicon: DataFrame) -> DataFrame:
@@ -81,45 +75,33 @@ class GraphStore:
     """Word vertices and edges under one folder, one partition per load."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+        schemas = {"word_vertices": VERTEX_SCHEMA, "edges": EDGE_SCHEMA, "related_vertices": "label string, name string"}
+        self.tables = {n: BatchTable(spark, f"{folder}/{n}", f"{s}, load bigint", "load") for n, s in schemas.items()}
 
     def merge(self, lexicon: DataFrame, load: int) -> None:
         """Upsert the lexicon's words and add its edges and related vertices as load ``load``.
 
         Each table gets one partition per load, computed from this load alone.
         """
-        # None of these reads the graph's own folders, so each is written directly;
-        # the edges are staged once because two tables are made from them.
+        # The edges are staged once because two tables are made from them.
         edges = materialize(relation_edges(lexicon))
-        for name, rows in (("word_vertices", word_vertices(lexicon)), ("edges", edges),
-                           ("related_vertices", related_vertices(edges))):
-            (rows.withColumn("load", F.lit(load).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("load").parquet(f"{self.folder}/{name}"))
+        rows = {"word_vertices": word_vertices(lexicon), "edges": edges, "related_vertices": related_vertices(edges)}
+        for name, table in self.tables.items():
+            table.write_batch(rows[name], load, stage=False)
 
     def word_vertices(self) -> DataFrame:
         """One vertex per word, with the properties of the latest load holding it."""
-        rows = read_or_none(self.spark, f"{self.folder}/word_vertices")
-        if rows is None:
-            return self.spark.createDataFrame([], VERTEX_SCHEMA)
-        latest = rows.groupBy("name").agg(
+        latest = self.tables["word_vertices"].read().groupBy("name").agg(
             F.max_by(F.struct(*VERTEX_COLUMNS[1:]), F.col("load")).alias("v")
         )
         return latest.select("name", *[F.col(f"v.{c}").alias(c) for c in VERTEX_COLUMNS[1:]])
 
     def edges(self) -> DataFrame:
-        rows = read_or_none(self.spark, f"{self.folder}/edges")
-        if rows is None:
-            return self.spark.createDataFrame([], EDGE_SCHEMA)
-        return rows.select("src", "rel", "dst_label", "dst").distinct()
+        return self.tables["edges"].read().drop("load").distinct()
 
     def related_vertices(self) -> DataFrame:
         """One vertex per label and name over all loads."""
-        rows = read_or_none(self.spark, f"{self.folder}/related_vertices")
-        if rows is None:
-            return self.spark.createDataFrame([], "label string, name string")
-        return rows.select("label", "name").distinct()
+        return self.tables["related_vertices"].read().drop("load").distinct()
 
 
 def word_profile(vertices: DataFrame, edges: DataFrame) -> DataFrame:

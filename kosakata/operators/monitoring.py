@@ -129,6 +129,17 @@ def lexicon_audit(lexicon: DataFrame) -> DataFrame:
     return findings.unionByName(one_way.select("word", "rule", "value")).distinct()
 
 
+def refresh_batches(records: DataFrame) -> DataFrame:
+    """Records that monthly refreshes take, with ``batch_id`` 0, 1, ... for the months that have records.
+
+    A batch takes the records of URLs that no earlier month has.
+    """
+    dated = records.withColumn("month", F.trunc(tx.utc_date("published_at"), "month"))
+    months = dated.select("month").distinct().withColumn("batch_id", F.row_number().over(Window.orderBy("month")) - 1)
+    first = dated.groupBy("url").agg(F.min("month").alias("month"))
+    return dated.join(first, ["url", "month"]).join(months, "month").select(*records.columns, "batch_id")
+
+
 def refresh_report(records: DataFrame, arrays: DataFrame) -> DataFrame:
     """One row per monthly refresh batch: articles taken, words added and the vocabulary's size.
 

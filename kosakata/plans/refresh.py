@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 
 from kosakata.operators import enrich, inference, vocabulary
 from kosakata.operators.graph import GraphStore
-from kosakata.plans.lexicon import LEXICON_COLUMNS, LEXICON_SCHEMA, LexiconSources, build_lexicon
-from kosakata.sources.store import BatchTable, read_or_none
+from kosakata.plans.lexicon import LEXICON_SCHEMA, LexiconSources, build_lexicon
+from kosakata.sources.store import BatchTable
 
 ANNOTATION_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()),
@@ -57,6 +57,7 @@ class LexiconState:
         self.senses = senses
         self.vocabulary = vocabulary.vocabulary_table(spark, f"{folder}/vocabulary")
         self.annotations = BatchTable(spark, f"{folder}/annotations", ANNOTATION_SCHEMA)
+        self.enriched = BatchTable(spark, f"{folder}/lexicon", f"{LEXICON_SCHEMA}, batch_id bigint")
         self.graph = GraphStore(spark, f"{folder}/graph")
 
     def annotate(self, words: DataFrame) -> DataFrame:
@@ -82,9 +83,7 @@ class LexiconState:
         if self.models.annotator is not None:
             self.annotate_new(batch_id)
         lexicon = build_lexicon(new_words, self.src, self.models.rater)
-        lexicon_path = f"{self.folder}/lexicon"
-        (lexicon.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(lexicon_path))
+        self.enriched.write_batch(lexicon, batch_id, stage=False)
         self.graph.merge(self.lexicon().where(F.col("batch_id") == batch_id), batch_id)
         return new_words.count()
 
@@ -120,10 +119,21 @@ class LexiconState:
         return kept.unionByName(now)
 
     def lexicon(self) -> DataFrame:
-        rows = read_or_none(self.spark, f"{self.folder}/lexicon")
-        if rows is None:
-            return self.spark.createDataFrame([], f"{LEXICON_SCHEMA}, batch_id bigint")
-        return rows.select(*LEXICON_COLUMNS, F.col("batch_id").cast("bigint"))
+        return self.enriched.read()
+
+    def compact(self, folder: str) -> LexiconState:
+        """The same state under a new ``folder``, its batches merged into few files.
+
+        Nothing under the present folder changes, so an interrupted run loses no row:
+        use the returned state once this ends, and remove the old folder when no
+        reader needs it.
+        """
+        new = LexiconState(self.spark, folder, self.src, self.models, self.senses)
+        for name in ("vocabulary", "annotations", "enriched"):
+            getattr(self, name).compact_into(getattr(new, name).path)
+        for name, table in self.graph.tables.items():
+            table.compact_into(new.graph.tables[name].path)
+        return new
 
 
 def refresh_delta(earlier_records: DataFrame, later_records: DataFrame) -> DataFrame:

@@ -45,38 +45,55 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 class BatchTable:
-    """A Parquet table partitioned by an integer batch column."""
+    """A Parquet table whose batches are stored apart, each under its own partition.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, batch_col: str = "batch_id"):
+    ``compact_into`` starts a new table that holds all batches so far as one merged
+    piece, sized by the data; later batches are again stored beside it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, batch_col: str = "batch_id"):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
         self.batch_col = batch_col
 
+    def _stored(self, path: str) -> DataFrame | None:
+        df = read_or_none(self.spark, path)
+        return None if df is None else df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
     def read(self) -> DataFrame:
         """All stored rows; an empty table when nothing was written yet."""
-        df = read_or_none(self.spark, self.path)
-        if df is None:
-            return self.spark.createDataFrame([], self.schema)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        batches, merged = self._stored(self.path), self._stored(f"{self.path}_merged")
+        if batches is None or merged is None:
+            found = batches if merged is None else merged
+            return found if found is not None else self.spark.createDataFrame([], self.schema)
+        return merged.unionByName(batches)
 
     def before(self, batch_id: int) -> DataFrame:
         """Rows of batches earlier than ``batch_id``; the partition filter prunes folders."""
         return self.read().where(F.col(self.batch_col) < batch_id)
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: int, stage: bool = True) -> None:
         """Store ``rows`` as batch ``batch_id``, replacing only that partition.
 
-        The rows are staged first so the write never reads the folder it
-        replaces, and lineage stays short.
+        The rows are staged first so the write never reads the folder it replaces, and
+        lineage stays short; ``stage=False`` is for rows that read nothing of it. A
+        batch that was merged before is complete, so a replay of it is left out.
         """
-        staged = rows.withColumn(self.batch_col, F.lit(batch_id).cast("bigint")).select(
-            *[f.name for f in self.schema.fields]
-        )
-        staged = materialize(staged)
+        merged = self._stored(f"{self.path}_merged")
+        if merged is not None and not merged.where(F.col(self.batch_col) >= batch_id).isEmpty():
+            return
+        rows = rows.withColumn(self.batch_col, F.lit(batch_id).cast("bigint")).select(*[f.name for f in self.schema.fields])
+        if stage:
+            rows = materialize(rows)
         (
-            staged.write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.batch_col)
             .parquet(self.path)
         )
+
+    def compact_into(self, path: str) -> BatchTable:
+        """A new table at ``path`` with the same rows in few files; this one stays as it is."""
+        self.read().hint("rebalance").write.parquet(f"{path}_merged")
+        return BatchTable(self.spark, path, self.schema, self.batch_col)

@@ -49,6 +49,12 @@ def test_replayed_refresh_changes_nothing(spark, ds, scratch, models):
     first = snapshot(state)
     assert state.apply_batch(delta, 1) == added
     assert snapshot(state) == first
+    compact = state.compact(f"{scratch}/compacted")
+    assert snapshot(compact) == first
+    assert snapshot(compact.compact(f"{scratch}/again")) == first
+    # A merged batch is not applied again; a new one is stored beside the merged ones.
+    assert compact.apply_batch(delta, 1) == added and snapshot(compact) == first
+    assert compact.apply_batch(delta, 2) == 0 and snapshot(compact)["vocabulary"] == first["vocabulary"]
     assert set(first["related"]) == {(e[2], e[3]) for e in first["edges"]}
     words = {r[0] for r in first["vocabulary"]}
     assert {r[0] for r in first["annotations"]} == words
