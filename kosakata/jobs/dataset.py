@@ -18,7 +18,7 @@ from kosakata.operators.enrich import enrich_from_dictionary
 from kosakata.operators.vocabulary import build_vocabulary
 from kosakata.plans.dictionary import build_dictionary
 from kosakata.plans.lexicon import LexiconSources, build_lexicon
-from kosakata.sources.messages import article_records
+from kosakata.sources.messages import article_records, decode_articles
 from kosakata.sources.store import materialize
 from kosakata.sources.tables import read_table
 
@@ -41,6 +41,14 @@ class DataSet:
         """Article records: decoded article messages, one per offset."""
         return article_records(self.table("article_messages"))
 
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """Article records as delivered, copies of a message included.
+
+        Enough, and free of a shuffle, where a repeated record changes nothing.
+        """
+        return decode_articles(self.table("article_messages"))
+
     @cached_property
     def stopwords(self) -> WordList:
         return WordList.from_table(self.table("word_lists"), "stopwords")
@@ -73,10 +81,7 @@ class DataSet:
     @cached_property
     def vocabulary(self) -> DataFrame:
         """Vocabulary of all article records (batch 0), materialised."""
-        return materialize(build_vocabulary(self.arrays))
-
-    def vocabulary_before(self, cutoff: datetime) -> DataFrame:
-        return build_vocabulary(self.arrays_of(self.records_before(cutoff)))
+        return materialize(build_vocabulary(self.arrays_of(self.delivered)))
 
     @cached_property
     def dictionary(self) -> DataFrame:

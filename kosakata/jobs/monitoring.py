@@ -44,6 +44,12 @@ def lexicon_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.lexicon_audit(DataSet(spark, folder).lexicon_words)
 
 
+def word_sense_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the sense stored for a word is the one that its sentences point to."""
+    ds = DataSet(spark, folder)
+    return monitoring.word_sense_consistency(sentences.split_sentences(ds.records), ds.vocabulary, ds.table("wordnet_senses"))
+
+
 def lexicon_refresh_report(spark: SparkSession, folder: str) -> DataFrame:
     """Articles taken and words added by each monthly refresh, stored with one partition per batch."""
     ds = DataSet(spark, folder)

@@ -7,6 +7,7 @@ as ``{table}.parquet``, and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kosakata.jobs.dataset import DEFAULT_CUTOFF, DataSet
 from kosakata.operators import quality, tokens, vocabulary
@@ -48,7 +49,8 @@ def content_token_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.top_tokens(DataSet(spark, folder).token_records, 10, 20)
+    ds = DataSet(spark, folder)
+    return quality.top_tokens(ds.token_records, ds.stopwords, 10, 20)
 
 
 def duplicate_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +58,8 @@ def duplicate_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.approx_distinct_tokens(DataSet(spark, folder).token_records)
+    ds = DataSet(spark, folder)
+    return quality.approx_distinct_tokens(ds.arrays_of(ds.delivered))
 
 
 def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +83,11 @@ def scan_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_tokens(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Words of the articles from ``cutoff`` on that no earlier article has."""
     ds = DataSet(spark, folder)
-    earlier = vocabulary.build_vocabulary(ds.arrays_of(ds.records_before(cutoff)))
-    return vocabulary.new_tokens(ds.arrays_of(ds.records_from(cutoff)), earlier)
+    early = F.col("published_at") < F.lit(cutoff)
+    earlier = vocabulary.build_vocabulary(ds.arrays_of(ds.delivered.where(early)))
+    return vocabulary.new_tokens(ds.arrays_of(ds.delivered.where(~early)), earlier)
 
 
 def append_vocabulary(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:

@@ -129,6 +129,33 @@ def lexicon_audit(lexicon: DataFrame) -> DataFrame:
     return findings.unionByName(one_way.select("word", "rule", "value")).distinct()
 
 
+def word_sense_consistency(sentences: DataFrame, vocabulary: DataFrame, senses: DataFrame, lang: str = "zsm") -> DataFrame:
+    """Per word, how many of the sentences that use it point to the sense stored for it.
+
+    A sense is picked by gloss overlap, ties to the largest id: the stored one with the
+    word alone as context, the others with each whole sentence.
+    """
+    glosses = senses.where(F.col("lang") == lang).select(
+        F.col("lemma").alias("word"), F.struct("synset_id", tx.split_words(F.lower("gloss")).alias("tokens")).alias("s")
+    )
+    candidates = glosses.join(vocabulary.select("word"), "word", "left_semi").groupBy("word").agg(F.collect_set("s").alias("senses"))
+
+    def pick(context: F.Column) -> F.Column:
+        overlap = F.transform("senses", lambda s: F.struct(F.size(F.array_intersect(context, s["tokens"])), s["synset_id"]))
+        return F.array_max(overlap)["synset_id"]
+
+    stored = candidates.withColumn("word_sense", pick(tx.split_words(F.lower("word"))))
+    uses = sentences.select(
+        tx.split_words(F.lower("sentence")).alias("context"), F.explode(F.array_distinct(tx.polarity_tokens("sentence"))).alias("word")
+    )
+    seen = uses.join(stored, "word").select("word", "word_sense", pick(F.col("context")).alias("picked"))
+    counts = seen.groupBy("word", "word_sense").agg(
+        F.count("*").alias("sentences"), F.count_if(F.col("picked") == F.col("word_sense")).alias("agreeing"),
+        F.count_distinct("picked").alias("distinct_senses"),
+    )
+    return counts.withColumn("consistency", F.col("agreeing") / F.col("sentences"))
+
+
 def refresh_batches(records: DataFrame) -> DataFrame:
     """Records that monthly refreshes take, with ``batch_id`` 0, 1, ... for the months that have records.
 

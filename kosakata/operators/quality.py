@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kosakata.functions.wordsets import WordList, member
+from kosakata.sources.store import materialize
 
 
 def token_frequency(arrays: DataFrame, column: str = "tokens") -> DataFrame:
@@ -86,11 +87,14 @@ def top_k(freq: DataFrame, k: int, list_name: str) -> DataFrame:
     )
 
 
-def top_tokens(arrays: DataFrame, k_all: int = 10, k_content: int = 20) -> DataFrame:
-    """Top ``k_all`` of all tokens and top ``k_content`` without stop words."""
-    return top_k(token_frequency(arrays), k_all, "all").unionByName(
-        top_k(content_token_frequency(arrays), k_content, "content")
-    )
+def top_tokens(arrays: DataFrame, stopwords: WordList, k_all: int = 10, k_content: int = 20) -> DataFrame:
+    """Top ``k_all`` of all tokens and top ``k_content`` without stop words.
+
+    The text is read once: both lists come from one stored table of frequencies.
+    """
+    freq = materialize(token_frequency(arrays))
+    content = freq.join(stopwords.words.withColumnRenamed("word", "token"), "token", "left_anti")
+    return top_k(freq, k_all, "all").unionByName(top_k(content, k_content, "content"))
 
 
 def approx_distinct_tokens(arrays: DataFrame, rsd: float = 0.005) -> DataFrame:

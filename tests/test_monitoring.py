@@ -67,6 +67,16 @@ def test_audit(spark):
         ("gol", "self_relation", "gol"), ("gol", "synonym_and_antonym", "jaring")]
 
 
+def test_word_sense_consistency(spark):
+    sentences = spark.createDataFrame([("Gol, masuk jaring! gol",), ("rumput gol hijau",), ("gol",), ("golf",)], "sentence string")
+    vocabulary = spark.createDataFrame([("gol",), ("ali",)], "word string")
+    senses = spark.createDataFrame(
+        [("1-n", "gol", "zsm", "Masuk jaring"), ("1-n", "gol", "zsm", "Masuk jaring"), ("2-n", "gol", "zsm", "padang hijau"),
+         ("3-n", "gol", "eng", "gol"), ("4-n", "golf", "zsm", "golf")], "synset_id string, lemma string, lang string, gloss string")
+    found = monitoring.word_sense_consistency(sentences, vocabulary, senses)
+    assert rows(found) == [("gol", "2-n", 3, 2, 2, 2 / 3)]
+
+
 def test_refresh_report(spark):
     records = spark.createDataFrame(
         [(1, datetime(2024, 1, 5), "u"), (2, datetime(2024, 2, 5), "u"), (3, datetime(2024, 3, 5), "v"), (4, datetime(2024, 3, 6), "w")],
