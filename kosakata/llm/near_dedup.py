@@ -170,7 +170,9 @@ def _verified_links(docs: DataFrame, groups: DataFrame, id_col: str, text: str,
     met = placed.select("component", F.col("node").alias("rep"), "words", "block", F.explode(others).alias("other")).select(
         "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "rep", "words"
     )
-    return met.groupBy("component", "i", "j").applyInArrow(_link_block(percent, words), "a bigint, b bigint")
+    # One key for each meeting: grouped by the component too, all its blocks would stay in one task.
+    met = met.select(F.concat_ws(":", "component", "i", "j").alias("meeting"), "rep", "words")
+    return met.groupBy("meeting").applyInArrow(_link_block(percent, words), "a bigint, b bigint")
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
