@@ -146,8 +146,7 @@ class Encoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         split = [t.split() for t in texts]
-        new = set().union(*split).difference(self.known) if split else set()
-        self.learn(new)
+        self.learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
 
 

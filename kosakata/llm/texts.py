@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from kosakata.functions.shipping import ship_package
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 TextFunction = Callable[[list[bytes]], list[pa.Array]]
 
