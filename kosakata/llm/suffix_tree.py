@@ -1,14 +1,13 @@
 """Language model scores from a probabilistic suffix tree over characters.
 
-The tree (Ron, Singer and Tishby, "The Power of Amnesia", 1996) holds contexts of
-varying length. Spark counts all contexts of the whole corpus; one is a candidate when
-it makes up a fixed share of all positions, so their number has a bound that does not
-depend on the corpus, and it stays when its next characters diverge from those of the
-next shorter context. Distributions are smoothed towards the shorter context's, and
-each character is predicted by the longest context in the tree.
-
-Word counts, which do grow with the corpus, are never collected: words common enough
-to be bounded in number are sent to the tasks, the others are joined.
+The tree (Ron, Singer and Tishby, "The Power of Amnesia", 1996) holds contexts of up to
+``DEPTH`` characters. Spark counts the contexts of the whole corpus; one is a node when its
+next characters diverge from what the nearest shorter node predicts. The test weighs all
+occurrences, so the tree grows with the corpus. Distributions are smoothed towards the
+shorter node's, and each character is predicted by the longest node that fits.
+
+Neither the tree nor the word counts are ever collected: words and runs of characters
+common enough to be bounded in number are sent to the tasks, the others are joined.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kosakata.functions.shipping import ship_package
@@ -26,35 +25,90 @@ from kosakata.llm.texts import map_texts
 from kosakata.sources.store import materialize
 
 DEPTH = 5
-CONTEXT_SHARE = 5e-6
 DIVERGENCE = 20.0  # least gain of a context in nats over all its occurrences
 COMMON_SHARE = 2e-6
+COMMON_GRAMS = 1e-7
 HELD_AT_ONCE = 1 << 21
 #: Ends a text, among characters as among words; no word holds a line break.
 END = b"\n"
 TAIL = "array<struct<token:binary,times:bigint>>"
+GRAMS = "array<struct<old:bigint,new:bigint,times:bigint>>"
+
+#: A gram is a character with the DEPTH before it: the older half in ``old``, the newer in ``new``.
+BITS = 21
+HALF = (DEPTH + 1) // 2
+CHARACTERS = 0x110000
+#: So many different characters at most can be numbered for a gram to fit one integer.
+WIDEST = int(2 ** (63 / (DEPTH + 1))) - 1
 
 
 def symbols(text: bytes) -> np.ndarray:
-    """Characters (UTF-8 bytes) of the text: A-Z lower-cased, words parted by one space, then the end."""
-    return np.frombuffer(END * DEPTH + b" ".join(text.lower().split()) + END, np.uint8)
+    """Characters of the text: A-Z lower-cased, words parted by one space, then the end."""
+    plain = END * DEPTH + b" ".join(text.lower().split()) + END
+    return np.frombuffer(plain.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
 
 
-def _grams(text: bytes) -> np.ndarray:
-    """Each character with the DEPTH before it, packed into one integer."""
-    s = symbols(text).astype(np.int64)
-    code = np.zeros(len(s) - DEPTH, np.int64)
+def _numbered(ranks: np.ndarray, width: int) -> np.ndarray:
+    """The gram that ends at each place from DEPTH on, as one number to the base ``width``."""
+    code = np.zeros(len(ranks) - DEPTH, np.int64)
     for k in range(DEPTH + 1):
-        code = code << 8 | s[k : len(s) - DEPTH + k]
+        code *= width
+        code += ranks[k : len(ranks) - DEPTH + k]
     return code
 
 
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
-    codes, counts = (np.concatenate(x) for x in zip(*parts))
-    order = np.argsort(codes)
-    codes = codes[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-    return [(codes[first], np.add.reduceat(counts[order], first))]
+def _halves(codes: np.ndarray, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``old`` and ``new`` of numbered grams."""
+    halves = [np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64)]
+    for k in range(DEPTH + 1):
+        codes, rank = np.divmod(codes, len(alphabet))
+        halves[k < HALF] |= alphabet[rank] << BITS * (k % HALF)
+    return halves[0], halves[1]
+
+
+def _grams(s: np.ndarray, counted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``old``, ``new`` and count of the grams that end where ``counted`` holds."""
+    seen = np.zeros(CHARACTERS, bool)
+    seen[s] = True
+    alphabet = np.flatnonzero(seen)
+    if len(alphabet) > WIDEST:
+        half = len(s) // 2
+        yield from _grams(s[: half + DEPTH], counted[: half + DEPTH])
+        yield from _grams(s[half:], counted[half:])
+        return
+    ranks = np.zeros(CHARACTERS, np.int64)
+    ranks[alphabet] = np.arange(len(alphabet))
+    codes, times = np.unique(_numbered(ranks[s], len(alphabet))[counted[DEPTH:]], return_counts=True)
+    yield *_halves(codes, alphabet), times
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grams of ``(text, training)`` rows with their counts in all texts and in those for training."""
+    held: dict[bool, list[np.ndarray]] = {False: [], True: []}
+    sizes = {False: 0, True: 0}
+
+    def rows(training: bool) -> Iterator[pa.RecordBatch]:
+        texts = held[training]
+        if texts:
+            s = np.concatenate(texts)
+            counted = np.ones(len(s), bool)
+            starts = np.cumsum([0, *map(len, texts[:-1])])
+            counted[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
+            held[training], sizes[training] = [], 0
+            for old, new, times in _grams(s, counted):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(old), pa.array(new), pa.array(times), pa.array(times * training)], names=["old", "new", "seen", "times"]
+                )
+
+    for batch in batches:
+        for text, training in zip(batch.column(0), batch.column(1)):
+            training = bool(training.as_py())
+            held[training].append(symbols(text.as_py() or b""))
+            sizes[training] += len(held[training][-1])
+            if sizes[training] > HELD_AT_ONCE:
+                yield from rows(training)
+    for training in held:
+        yield from rows(training)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
@@ -63,30 +117,6 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
             yield value.as_py() or b""
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts: list[tuple[np.ndarray, np.ndarray]] = []
-    raw: list[np.ndarray] = []
-    held = 0
-
-    def fold() -> None:
-        nonlocal parts, raw, held
-        if raw:
-            parts = _summed([*parts, *[np.unique(np.concatenate(raw), return_counts=True)]])
-            raw, held = [], 0
-
-    for text in _texts(batches):
-        raw.append(_grams(text))
-        held += len(raw[-1])
-        if held > HELD_AT_ONCE:
-            fold()
-            if len(parts[0][0]) > HELD_AT_ONCE:
-                yield pa.RecordBatch.from_arrays([pa.array(parts[0][0]), pa.array(parts[0][1])], names=["gram", "times"])
-                parts = []
-    fold()
-    for codes, counts in parts:
-        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["gram", "times"])
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[bytes] = Counter()
 
@@ -105,81 +135,90 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows()
 
 
-class SuffixTree:
-    """Contexts as nodes: ``child`` steps to the context one character longer, ``logs`` predicts the next."""
-
-    DEAD, ROOT = 0, 1
-
-    def __init__(self, contexts: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]], divergence: float = DIVERGENCE):
-        """``contexts`` maps (length, packed characters) to the next characters and their counts."""
-        seen, counts = contexts.get((0, 0), (np.zeros(0, np.int64), np.zeros(0)))
-        # One column for each character that occurs, and one for any other.
-        self.width = len(seen) + 1
-        self.column = np.full(256, len(seen), np.int64)
-        self.column[seen] = np.arange(len(seen))
-        root = np.full(self.width, 0.5 / (counts.sum() + 128))
-        root[:-1] += counts / (counts.sum() + 128)
-        smooth, kept = {(0, 0): root}, {(0, 0)}
-        for length, code in sorted(contexts):
-            if not length or (parent := (length - 1, code & ((1 << 8 * (length - 1)) - 1))) not in smooth:
-                continue
-            seen, counts = contexts[length, code]
-            seen, total = self.column[seen], counts.sum()
-            own = smooth[parent] * (len(seen) / (total + len(seen)))
-            own[seen] += counts / (total + len(seen))
-            smooth[length, code] = own.astype(np.float32)
-            if (counts * np.log(counts / total / smooth[parent][seen])).sum() >= divergence:
-                while (length, code) not in kept:  # with all shorter contexts that lead to it
-                    kept.add((length, code))
-                    length -= 1
-                    code &= (1 << 8 * length) - 1
-        order = sorted(kept)
-        place = {c: i for i, c in enumerate(order, self.ROOT)}
-        child = np.zeros((len(order) + 1, self.width), np.int32)
-        for length, code in order[1:]:
-            oldest = self.column[code >> 8 * (length - 1)]
-            child[place[length - 1, code & ((1 << 8 * (length - 1)) - 1)], oldest] = place[length, code]
-        logs = np.log10(np.stack([root, *(smooth[c] for c in order)])).astype(np.float32)
-        self.child, self.logs = child.ravel(), logs.ravel()
-
-    def score(self, text: bytes) -> float:
-        """log10 probability of the text's characters and its end."""
-        s = self.column[symbols(text)]
-        total = 0.0
-        for start in range(DEPTH, len(s), 1 << 16):
-            stop = min(start + (1 << 16), len(s))
-            node = longest = np.full(stop - start, self.ROOT, np.int32)
-            for back in range(1, DEPTH + 1):
-                node = self.child.take(node * self.width + s[start - back : stop - back])
-                longest = np.maximum(longest, node)  # longer contexts have higher places
-            total += float(self.logs.take(longest * self.width + s[start:stop]).sum(dtype=np.float64))
-        return total
-
-
-def _next_characters(grams: DataFrame, share: float) -> SuffixTree:
-    total = grams.agg(F.sum("times")).first()[0] or 0
-    level, found = grams, []
-    for length in range(DEPTH, -1, -1):
-        mask = (1 << 8 * (length + 1)) - 1
-        level = level.groupBy(F.col("gram").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.sum("times").alias("times"))
-        found.append(
-            level.groupBy(F.shiftright("gram", 8).alias("code"))
-            .agg(F.collect_list(F.struct(F.col("gram").bitwiseAND(F.lit(255)).alias("c"), "times")).alias("following"), F.sum("times").alias("times"))
-            .where(F.col("times") >= share * total)  # at most 1 / share contexts of each length
-            .select(F.lit(length).alias("length"), "code", F.col("following.c").alias("seen"), F.col("following.times").alias("counts"))
-        )
-    contexts = {}
-    for level in found:
-        for r in level.collect():
-            contexts[r.length, r.code] = np.array(r.seen, np.int64), np.array(r.counts, np.float64)
-    return SuffixTree(contexts)
+def _shorter(length: int) -> list[Column]:
+    """The gram cut to a context of ``length`` characters."""
+    kept = [max(0, length + 1 - HALF), min(length + 1, HALF)]
+    return [F.col(c).bitwiseAND(F.lit((1 << BITS * n) - 1)).alias(c) for c, n in zip(("old", "new"), kept)]
 
 
-def train_suffix_tree(docs: DataFrame, text: str = "text", share: float = CONTEXT_SHARE) -> SuffixTree:
-    """Count all contexts of the texts and build the tree from those with at least ``share`` of the positions."""
+def suffix_tree(docs: DataFrame, training: Column, text: str = "text", divergence: float = DIVERGENCE) -> DataFrame:
+    """``(old, new, seen, chance)``: every gram of the texts, how often it occurs, and the chance of
+    its last character after the others by the tree learnt where ``training`` holds.
+    """
     ship_package()
-    counted = docs.select(F.col(text).cast("binary")).mapInArrow(_count_grams, "gram bigint, times bigint")
-    return _next_characters(materialize(counted.groupBy("gram").agg(F.sum("times").alias("times"))), share)
+    counted = docs.select(F.col(text).cast("binary"), F.coalesce(training, F.lit(False))).mapInArrow(
+        _count_grams, "old bigint, new bigint, seen bigint, times bigint"
+    )
+    totals = [F.sum("seen").alias("seen"), F.sum("times").alias("times")]
+    levels = [materialize(counted.groupBy("old", "new").agg(*totals))]
+    for length in reversed(range(DEPTH)):
+        levels.append(materialize(levels[-1].groupBy(*_shorter(length)).agg(*totals)))
+    characters = levels.pop()
+    total = characters.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
+    # A character that never occurred is spelt in bytes, all equally likely.
+    size = 1 + sum((F.col("new") >= first).cast("int") for first in (0x80, 0x800, 0x10000))
+    chances = characters.select("old", "new", ((F.col("times") + 128 * F.pow(F.lit(256.0), -size)) / (total + 128)).alias("chance"))
+    for length in range(1, DEPTH + 1):
+        old, new = _shorter(length - 1)
+        shorter = chances.select(F.col("old").alias("o"), F.col("new").alias("n"), F.col("chance").alias("base"))
+        level = levels.pop().withColumns({"o": old, "n": new}).join(shorter, ["o", "n"])
+        context = Window.partitionBy("old", F.shiftright("new", BITS))
+        level = level.withColumns({"all": F.sum("times").over(context), "kinds": F.sum((F.col("times") > 0).cast("int")).over(context)})
+        gain = F.when(F.col("times") > 0, F.col("times") * F.log(F.col("times") / F.col("all") / F.col("base")))
+        own = (F.col("times") + F.col("kinds") * F.col("base")) / (F.col("all") + F.col("kinds"))
+        level = level.withColumn("gain", F.sum(gain).over(context))
+        chances = level.select("old", "new", "seen", F.when(F.col("gain") >= divergence, own).otherwise(F.col("base")).alias("chance"))
+    return materialize(chances)
+
+
+class CommonGrams:
+    """log10 chances of the grams that make up at least ``share`` of all, for use in the tasks."""
+
+    def __init__(self, chances: DataFrame, share: float):
+        total = chances.agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
+        found = chances.where(F.col("seen") >= share * total).select("old", "new", F.log10("chance").alias("log")).toArrow()
+        old, new, logs = (found[c].to_numpy() for c in ("old", "new", "log"))
+        last, times = np.unique(new & ((1 << BITS) - 1), return_counts=True)
+        self.alphabet = np.sort(last[np.argsort(-times, kind="stable")[: WIDEST - 1]])
+        ranks, codes = self._ranks(), np.zeros(len(old), np.int64)
+        inside = np.ones(len(old), bool)
+        for half in (old, new):
+            for k in reversed(range(HALF)):
+                rank = ranks[half >> BITS * k & ((1 << BITS) - 1)]
+                inside &= rank < len(self.alphabet)
+                codes = codes * len(self.alphabet) + rank
+        order = np.argsort(codes[inside])
+        # The closing entry is larger than any gram.
+        self.codes = np.append(codes[inside][order], np.iinfo(np.int64).max)
+        self.logs = np.append(logs[inside][order], 0.0)
+
+    def _ranks(self) -> np.ndarray:
+        ranks = np.full(CHARACTERS, len(self.alphabet), np.int64)
+        ranks[self.alphabet] = np.arange(len(self.alphabet))
+        return ranks
+
+    def scorer(self):
+        """A function from a text to the sum over its common grams, and its others with their counts."""
+        ranks = self._ranks()
+
+        def score(text: bytes) -> tuple[float, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+            s = symbols(text)
+            rank = ranks[s]
+            codes, others = _numbered(rank, len(self.alphabet)), []
+            strange = rank == len(self.alphabet)
+            if strange.any():
+                near = np.convolve(strange, np.ones(DEPTH + 1, np.int64))[: len(s)] > 0
+                near[:DEPTH] = False
+                others += _grams(s, near)
+                codes = codes[~near[DEPTH:]]
+            codes, times = np.unique(codes, return_counts=True)
+            at = np.searchsorted(self.codes, codes)
+            common = self.codes[at] == codes
+            if not common.all():
+                others.append((*_halves(codes[~common], self.alphabet), times[~common]))
+            return float(self.logs[at[common]] @ times[common]), others
+
+        return score
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -197,7 +236,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     texts every character is equally likely and no word is known.
     """
     learnt = docs.where(training)
-    tree = train_suffix_tree(learnt, text)
+    chances = suffix_tree(docs, training, text)
+    grams = CommonGrams(chances, COMMON_GRAMS)
     words = materialize(count_words(learnt, text))
     total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     common = {
@@ -206,34 +246,44 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
 
     def make():
         gains = {w: float(np.log10(n + 1)) for w, n in common.items()}
+        score_grams = grams.scorer()
 
         def score(texts: list[bytes]) -> list[pa.Array]:
             columns = [[], [], [], [], []]
+            others, ends = [], [0]
             for t in texts:
                 counts = Counter(t.lower().split())
                 counts[END] += 1
                 rare = {w: n for w, n in counts.items() if w not in gains}
+                log, parts = score_grams(t)
+                others += parts
+                ends.append(ends[-1] + sum(len(p[0]) for p in parts))
                 row = (
                     counts.total(), counts.total() - sum(rare.values()),
-                    sum(n * gains[w] for w, n in counts.items() if w in gains), tree.score(t),
+                    sum(n * gains[w] for w, n in counts.items() if w in gains), log,
                     [{"token": w, "times": n} for w, n in rare.items()],
                 )
                 for column, value in zip(columns, row):
                     column.append(value)
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("token", pa.binary()), ("times", pa.int64())]))]
-            return [pa.array(c, k) for c, k in zip(columns, kinds)]
+            old, new, times = (np.concatenate([np.zeros(0, np.int64), *(p[i] for p in others)]) for i in range(3))
+            structs = pa.StructArray.from_arrays([pa.array(old), pa.array(new), pa.array(times)], ["old", "new", "times"])
+            return [*(pa.array(c, k) for c, k in zip(columns, kinds)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs)]
 
         return score
 
-    outputs = f"n_tokens bigint, n_common bigint, gain double, score double, rare {TAIL}"
+    outputs = f"n_tokens bigint, n_common bigint, gain double, score double, rare {TAIL}, grams {GRAMS}"
     scored = materialize(map_texts(docs, outputs, make, text, [id_col]).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("w")).select("row", "w.token", F.col("w.times").alias("here"))
     joined = rare.join(words, "token").groupBy("row").agg(
         F.sum("here").alias("n_rare"), F.sum(F.col("here") * F.log10(F.col("times") + 1)).alias("rare_gain")
     )
+    others = scored.select("row", F.explode("grams").alias("g")).select("row", "g.old", "g.new", F.col("g.times").alias("here"))
+    logs = others.join(chances, ["old", "new"]).groupBy("row").agg(F.sum(F.col("here") * F.log10("chance")).alias("rare_score"))
     gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
-    return scored.join(joined, "row", "left").select(
+    return scored.join(joined, "row", "left").join(logs, "row", "left").select(
         id_col, "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (gain - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), "score",
+        (gain - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )

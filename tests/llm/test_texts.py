@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import random
@@ -105,10 +106,60 @@ def test_word_counts_and_suffix_tree_scores(spark, monkeypatch):
     assert untrained.n_known == 0 and untrained.base_score == 0 and untrained.score == pytest.approx(math.log10(1 / 256), rel=1e-5)
 
 
-def test_suffix_tree_probabilities_sum_to_one():
-    contexts = {(0, 0): (np.array([97, 98]), np.array([60.0, 40.0])), (1, 97): (np.array([98]), np.array([60.0])),
-                (2, 98 << 8 | 97): (np.array([98, 97]), np.array([10.0, 30.0]))}
-    tree = suffix_tree.SuffixTree(contexts)
-    chances = 10.0 ** tree.logs.reshape(-1, tree.width)
-    # The last column is the chance of each of the 254 characters that never occur.
-    assert np.allclose(chances[:, :-1].sum(1) + 254 * chances[:, -1], 1, atol=1e-4) and len(chances) == 4
+def _plain_tree(texts, divergence):
+    """The chance of a character after up to five others, learnt by plain counting."""
+    counts = Counter(s[i - k : i + 1] for t in texts for s in [_framed(t)] for i in range(5, len(s)) for k in range(6))
+    after = {}
+    for gram, n in counts.items():
+        after.setdefault(gram[:-1], {})[gram[-1]] = n
+
+    @functools.cache
+    def chance(context, c):
+        own = after.get(context, {})
+        total = sum(own.values())
+        if not context:
+            return (own.get(c, 0) + 128 * 256.0 ** -len(c.encode())) / (total + 128)
+        base = chance(context[1:], c)
+        gain = sum(n * math.log(n / total / chance(context[1:], x)) for x, n in own.items())
+        return (own.get(c, 0) + len(own) * base) / (total + len(own)) if own and gain >= divergence else base
+
+    return chance
+
+
+def _framed(text):
+    return "\n" * 5 + " ".join((text or "").lower().split()) + "\n"
+
+
+@pytest.mark.parametrize(("share", "widest"), [(1e-7, 1447), (0.004, 1447), (0.004, 12)])
+def test_suffix_tree_equals_plain_counting(spark, monkeypatch, share, widest):
+    monkeypatch.setattr(suffix_tree, "COMMON_GRAMS", share)
+    monkeypatch.setattr(suffix_tree, "WIDEST", widest)
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(["ka", "ta ", "ru", "до", "м ", "日本"], k=rng.randrange(60))) for _ in range(80)] + [None, "😀 x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    chance = _plain_tree([t for i, t in enumerate(texts) if i % 4], suffix_tree.DIVERGENCE)
+    for row in suffix_tree.score_texts(docs, F.col("doc_id") % 4 != 0).collect():
+        s = _framed(texts[row.doc_id])
+        assert row.score == pytest.approx(sum(math.log10(chance(s[i - 5 : i], s[i])) for i in range(5, len(s)))), s
+
+
+def test_contexts_stay_however_large_the_corpus_is(spark):
+    rare = "дом вода"
+    docs = spark.createDataFrame([(0, "a" * 10_000_000), *((i, rare) for i in range(1, 42))], "doc_id int, text string")
+    scores = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 41).collect()}
+    assert scores[41] > -10  # by single characters alone it is below -40
+
+
+def test_suffix_tree_probabilities_sum_to_one(spark):
+    texts = ["abab abba", "baab"] * 30
+    # Held-out texts that follow each context by every character that occurs.
+    probes = [f"{context}{c}" for context in ("ab", "abab", "ba") for c in "ab"] + [f"{context} a" for context in ("ab", "abab", "ba")]
+    docs = spark.createDataFrame(list(enumerate([*texts, *probes, "ab", "abab", "ba"])), "doc_id int, text string")
+    rows = suffix_tree.suffix_tree(docs, F.col("doc_id") < len(texts)).collect()
+    mask = (1 << suffix_tree.BITS) - 1
+    chances = {}
+    for r in rows:
+        chances.setdefault((r.old, r.new >> suffix_tree.BITS), {})[r.new & mask] = r.chance
+    full = [c for c in chances.values() if set(c) == set(map(ord, "ab \n"))]
+    # What is missing from one is the chance of characters that never occur.
+    assert len(full) >= 3 and all(0.98 < sum(c.values()) <= 1 for c in full)
