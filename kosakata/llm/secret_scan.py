@@ -2,8 +2,8 @@
 
 Known forms (assignments, access keys, hexadecimal keys) are always reported. Other
 long mixed strings are candidates: their hashes are counted over the whole corpus by
-distinct repository and owner. One that a single owner has looks live and is reported
-too; one that many have is a copied example.
+owner and distinct text. One looks live and is reported too when a single owner has every
+text that holds it, whoever else mirrors those texts; any other is a copied example.
 """
 
 from __future__ import annotations
@@ -57,35 +57,33 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", owner: str = "source",
-                 repository: list[str] | None = None) -> DataFrame:
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
     """``(id, known, owned, n_copied)`` for every document.
 
     ``known`` holds the spans of the known forms, ``owned`` those of other candidates
-    that only one owner has, in a single repository; ``n_copied`` counts the known
-    secrets that several owners have. ``repository`` names the columns that tell
-    repositories apart, by default the owner's alone. A null text is empty; a null
-    owner counts as one owner of its own. Rows that share an id are joined into one list
-    each time they occur.
+    whose distinct texts one owner has all; ``n_copied`` counts the known secrets that
+    several owners have. A null text is empty; a null owner counts as one owner of its
+    own. Rows that share an id are joined into one list each time they occur.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     known = F.concat(*(matched_spans(whole, k, i, p, g, n) for i, (k, (p, g, n)) in enumerate(FORMS.items())))
     other = matched_spans(whole, "owned", len(FORMS), CANDIDATE)
     found = docs.select(
-        F.col(id_col), F.xxhash64(owner).alias("owner"), F.xxhash64(*(repository or [owner])).alias("repository"),
+        F.col(id_col), F.xxhash64(owner).alias("owner"), F.xxhash64(text).alias("content"),
         known.alias("known"), other.alias("other"),
     )
     apart = F.filter("other", lambda o: ~F.exists("known", lambda k: (k["start"] < o["stop"]) & (o["start"] < k["stop"])))
     found = materialize(found.withColumn("other", apart))
     every = found.where("size(known) + size(other) > 0").select(
-        id_col, "owner", "repository", F.explode(F.concat("known", "other")).alias("span")
+        id_col, "owner", "content", F.explode(F.concat("known", "other")).alias("span")
     ).withColumn("hash", F.sha2("span.secret", 256))
-    spread = every.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("seen")).groupBy("hash").agg(
-        F.count_distinct("owner").alias("owners"), F.count("*").alias("repositories")
-    )
+    held = every.select("hash", "owner", "content").distinct()
+    by_owner = held.groupBy("hash", "owner").agg(F.count("*").alias("n"))
+    by_owner = by_owner.groupBy("hash").agg(F.count("*").alias("owners"), F.max("n").alias("most"))
+    spread = by_owner.join(held.select("hash", "content").distinct().groupBy("hash").agg(F.count("*").alias("texts")), "hash")
     is_known = F.col("span.rank") < len(FORMS)
     judged = every.join(spread, "hash").groupBy(id_col).agg(
-        F.collect_set(F.when(~is_known & (F.col("owners") == 1) & (F.col("repositories") == 1), F.col("span"))).alias("owned"),
+        F.collect_set(F.when(~is_known & (F.col("most") == F.col("texts")), F.col("span"))).alias("owned"),
         F.sum((is_known & (F.col("owners") > 1)).cast("bigint")).alias("n_copied"),
     )
     return found.select(id_col, "known").join(judged, id_col, "left").select(

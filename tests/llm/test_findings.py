@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from kosakata.llm import personal_data, secret_scan
+from kosakata.llm import jobs, personal_data, secret_scan
 
 
 def _spans(row, *fields):
@@ -78,6 +78,21 @@ def test_ownership_tells_live_from_copied(spark):
     assert [found[i].n_copied for i in range(1, 8)] == [0, 0, 0, 0, 1, 1, 0]
 
 
+def test_mirrored_texts_do_not_make_a_key_an_example(spark):
+    live, example = "Zx9kLmN4pQr7StUv2WxYa1", "Ex4mpleKeyF0rTheManual9"
+    rows = [(1, f"pakai {live} di sini", "a"), (2, f"use {live} here", "a"), (3, f"use {live} here", "b"),
+            (4, f"contoh {example}", "a"), (5, f"contoh {example}", "b"), (6, f"lihat {example}", "b"), (7, f"cuba {example}", "c")]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    assert {r.doc_id for r in found if r.owned} == {1, 2, 3}
+
+
+def test_keys_in_several_languages_of_one_source(spark, scratch):
+    live = "Zx9kLmN4pQr7StUv2WxYa1"
+    docs = spark.createDataFrame([(1, f"use {live}", "en", "a"), (2, f"mit {live}", "de", "a")], "doc_id int, text string, lang string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert all("owned" in r.spans for r in jobs.scan_secrets(spark, scratch).collect())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id int, text string, source string")
     assert secret_scan.find_secrets(docs).count() == 0 and personal_data.find_personal_data(docs).count() == 0
