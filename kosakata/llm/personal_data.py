@@ -1,9 +1,10 @@
 """Personal data in text: known forms, and unseen ones learnt from their contexts.
 
 Matches of the known forms are seeds. The words around them become lexical patterns,
-and Spark scores the graph of patterns and the strings they surround in turns: a
-pattern by the share of trusted strings among those it surrounds, a string by the
-patterns that surround it. Strings of trusted patterns are reported beside the seeds.
+and Spark scores the graph of patterns and the strings they surround in turns, until no
+new string is found: a pattern by how far the trusted strings it surrounds are of one
+kind, a string by the patterns that surround it. Strings of trusted patterns are reported
+beside the seeds.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kosakata.llm.texts import map_texts
@@ -26,11 +27,12 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Strings that may identify somebody: five characters or more with a digit or an at sign inside a word.
-MENTION = re.compile(r"(?<!\S)(?=[^\s0-9@]*[0-9@])[^\s]{5,64}(?!\S)")
+MENTION = re.compile(r"(?<!\S)(?=[^\s0-9@]*[0-9@])[^\s]{5,}")
+#: Groups of digits parted by single spaces, as in a local phone number.
+GROUPS = re.compile(r"(?<!\S)[(]?[0-9][0-9()/.-]*(?: [(]?[0-9][0-9()/.-]*)+(?![^\s,;:!?\"'\]>])")
 EDGES = ".,;:!?\"'()[]<>|#$%&*"
 CONTEXT_CHARS = 80
 
-TURNS = 3
 LEAST_SEEDS = 3
 TRUSTED = 0.8
 
@@ -89,13 +91,14 @@ def _mentions(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
     """Seeds and other strings that may identify somebody, with the patterns around them."""
     for start, rank, stop in spans:
         yield {"start": start, "stop": stop, "rank": rank, "value": text[start:stop].lower(), "patterns": _contexts(text, start, stop)}
-    taken = 0
-    for m in MENTION.finditer(text):
-        start, stop = m.start() + len(m[0]) - len(m[0].lstrip(EDGES)), m.end() - len(m[0]) + len(m[0].rstrip(EDGES))
-        while taken < len(spans) and spans[taken][2] <= start:
-            taken += 1
-        if stop - start >= 5 and not any(a < stop and start < b for a, _, b in spans[taken : taken + len(KINDS) + 1]):
-            yield {"start": start, "stop": stop, "rank": None, "value": text[start:stop].lower(), "patterns": _contexts(text, start, stop)}
+    for form in (MENTION, GROUPS):
+        taken = 0
+        for m in form.finditer(text):
+            start, stop = m.start() + len(m[0]) - len(m[0].lstrip(EDGES)), m.end() - len(m[0]) + len(m[0].rstrip(EDGES))
+            while taken < len(spans) and spans[taken][2] <= start:
+                taken += 1
+            if stop - start >= 5 and not any(a < stop and start < b for a, _, b in spans[taken : taken + len(KINDS) + 1]):
+                yield {"start": start, "stop": stop, "rank": None, "value": text[start:stop].lower(), "patterns": _contexts(text, start, stop)}
 
 
 def _extract(texts: list[bytes]) -> list[pa.Array]:
@@ -112,28 +115,30 @@ def _extract(texts: list[bytes]) -> list[pa.Array]:
     ]
 
 
-def trusted_values(mentions: DataFrame, turns: int = TURNS, least_seeds: int = LEAST_SEEDS, trusted: float = TRUSTED) -> DataFrame:
+def trusted_values(mentions: DataFrame, least_seeds: int = LEAST_SEEDS, trusted: float = TRUSTED) -> DataFrame:
     """``(value, rank)`` of strings that trusted patterns surround and that no known form fits.
 
     ``mentions`` has ``value``, ``rank`` (null unless a known form) and ``patterns``.
-    A pattern is trusted for a kind when at least ``least_seeds`` different trusted
-    strings of it, and ``trusted`` of all strings it surrounds, are of that kind.
+    A pattern is trusted for a kind when it surrounds at least ``least_seeds`` different
+    trusted strings of it, and these are ``trusted`` of those whose kind is known.
     """
     edges = materialize(
         mentions.select("value", "rank", F.explode("patterns").alias("pattern"))
         .groupBy("pattern", "value").agg(F.max("rank").alias("rank"))
     )
     seeds = edges.where("rank is not null").select("value", "rank").distinct()
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("all"))
-    sizes = materialize(sizes.where(F.col("all") >= least_seeds))
-    known, found = seeds, None
-    for _ in range(turns):
+    unknown = edges.where("rank is null").select("pattern", "value")
+    found, known = None, seeds
+    while True:
         support = edges.select("pattern", "value").join(known, "value").groupBy("pattern", "rank").agg(F.count("*").alias("n"))
-        patterns = support.join(sizes, "pattern").where((F.col("n") >= least_seeds) & (F.col("n") >= trusted * F.col("all")))
-        new = edges.where("rank is null").select("pattern", "value").join(patterns.select("pattern", F.col("rank").alias("r")), "pattern")
-        found = materialize(new.groupBy("value").agg(F.mode("r", True).alias("rank")))
+        support = support.withColumn("all", F.sum("n").over(Window.partitionBy("pattern")))
+        patterns = support.where((F.col("n") >= least_seeds) & (F.col("n") >= trusted * F.col("all"))).select("pattern", "rank")
+        new = unknown.join(patterns, "pattern").join(known.select("value"), "value", "left_anti")
+        new = materialize(new.groupBy("value").agg(F.mode("rank", True).alias("rank")))
+        found = new if found is None else found.unionByName(new)
+        if new.isEmpty():
+            return found
         known = seeds.unionByName(found)
-    return found
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

@@ -55,6 +55,20 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert not any(learnt.values())
 
 
+def test_frequent_unseen_identifiers_are_learnt(spark):
+    texts = [f"Sila hubungi saya: user{i}@mail.example dengan segera" for i in range(8)]
+    texts += [f"Sila hubungi saya: rahim{i}(at)mail-example dengan segera" for i in range(9)]
+    texts += [f"telefon pejabat kami +60 3 555 10{i} setiap hari" for i in range(10, 14)]
+    texts += ["telefon pejabat kami 0171 555 1234 setiap hari", f"Sila hubungi saya: {'x' * 80}(at)1 dengan segera"]
+    # Each context is known only by the strings that the one before it revealed.
+    texts += [f"Sila hubungi saya: alias-0-{i} dengan segera" for i in range(3)]
+    texts += [f"kata{n} nama{n} alias-{k}-{i} akhir{n}" for n in range(6) for k in (n, n + 1) for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    learnt = {texts[r.doc_id][s.start : s.stop]: s.kind for r in personal_data.find_personal_data(docs).collect() for s in r.learnt}
+    expected = {f"rahim{i}(at)mail-example" for i in range(9)} | {f"alias-{k}-{i}" for k in range(7) for i in range(3)}
+    assert learnt == dict.fromkeys(expected | {"x" * 80 + "(at)1"}, "email") | {"0171 555 1234": "phone"}
+
+
 def test_known_secrets_equal_plain_search(spark):
     rng = random.Random(10)
     parts = ["token", "SeCret", "api_key", "apikey", "=", ":", " ", '"', "'", "abc", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "é😀", "\n", "_"]
