@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from kosakata.operators.components import connected_components
 
-TARGET = r"""(?i){name}\s*=\s*["']?[^"'>]*?((?:https?:/)?/[^"'\s>]+)"""
+#: What a refresh names after its delay, in quotes or not.
+REFRESH = r"""(?is)\burl\s*=\s*(?:"([^"]*)|'([^']*)|([^"'].*))"""
 
 
 def url_host(url: Column) -> Column:
@@ -34,22 +35,54 @@ def address(url: Column) -> Column:
     return F.when(F.contains(url, F.lit("://")), name)
 
 
+def _first_group(text: Column, pattern: str) -> Column:
+    """What the one of three groups holds that took part in the match."""
+    return F.trim(F.concat(*(F.regexp_extract(text, pattern, i) for i in (1, 2, 3))))
+
+
+def _attribute(tag: Column, name: str) -> Column:
+    value = _first_group(tag, rf"""(?is)[\s"']{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+    return F.regexp_replace(value, "(?i)&amp;", "&")
+
+
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(path, "/")
+    taken = F.aggregate(
+        steps, F.array().cast("array<string>"),
+        lambda done, s: F.when(s == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(s == ".", done).otherwise(F.concat(done, F.array(s))),
+    )
+    closing = F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise("")
+    return F.concat(F.array_join(taken, "/"), closing)
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The address that a link to ``target`` on the page ``base`` leads to."""
+    scheme, site = F.regexp_extract(base, r"(?s)^(.*?:)//", 1), F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    page = F.regexp_extract(base, r"(?s)^([^?#]*)", 1)
+    folder = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*([^?#]*/)", 1)
+    whole = (
+        F.when(F.rlike(target, F.lit(r"^[A-Za-z][A-Za-z0-9+.-]*:")), target)
+        .when(F.startswith(target, F.lit("//")), F.concat(scheme, target))
+        .when(F.startswith(target, F.lit("/")), F.concat(site, target))
+        .when(F.startswith(target, F.lit("?")), F.concat(page, target))
+        .when(F.startswith(target, F.lit("#")), F.concat(F.regexp_extract(base, r"(?s)^([^#]*)", 1), target))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+    )
+    parts = [F.regexp_extract(whole, r"(?s)^(.*?://[^/?#]*)([^?#]*)(.*)$", i) for i in (1, 2, 3)]
+    return F.when(F.contains(whole, F.lit("://")), F.concat(parts[0], _without_dots(parts[1]), parts[2])).otherwise(whole)
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``(from_url, to_url)``: canonical links and immediate redirects that the pages declare."""
     link = F.regexp_extract(html, r"(?i)<link\s[^>]*\bcanonical\b[^>]*>", 0)
     refresh = F.regexp_extract(html, r"(?i)<meta\s[^>]*\brefresh\b[^>]*>", 0)
     found = pages.select(
         F.col(url).alias("from_url"),
-        F.explode(
-            F.array(
-                F.regexp_extract(link, TARGET.format(name="href"), 1),
-                F.regexp_extract(refresh, TARGET.format(name="url"), 1),
-            )
-        ).alias("target"),
+        F.explode(F.array(_attribute(link, "href"), _first_group(_attribute(refresh, "content"), REFRESH))).alias("target"),
     ).where(F.length("target") > 0)
-    own = F.regexp_extract("from_url", r"(?s)^(.*?://[^/?#]*)", 1)
-    absolute = F.when(F.contains("target", F.lit("://")), F.col("target")).otherwise(F.concat(own, "target"))
-    return found.select("from_url", absolute.alias("to_url"))
+    return found.select("from_url", resolved(F.col("target"), F.col("from_url")).alias("to_url"))
 
 
 def fitting_rules(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:

@@ -36,6 +36,22 @@ def test_rules_and_aliases(spark):
     assert {r.verdict for r in url_filter.judge_urls(docs, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_links_are_resolved_like_a_reader_follows_them(spark):
+    base = "https://a.test/x/y.html?q=1#top"
+    cases = {
+        "//casino.net/x": "https://casino.net/x", "next.html": "https://a.test/x/next.html", "../a/b": "https://a.test/a/b",
+        "./c/../d/.": "https://a.test/x/d/", "../../../e": "https://a.test/e", "/f?u=/../g": "https://a.test/f?u=/../g",
+        "?p=2&amp;r=3": "https://a.test/x/y.html?p=2&r=3", "HTTP://b.test/h": "HTTP://b.test/h", "https://b.test": "https://b.test",
+    }
+    forms = ['<link rel="canonical" href="{}">', "<link href='{}' rel=canonical>", "<link rel=canonical href={}>",
+             '<meta http-equiv="refresh" content="0;URL=\'{}\'">', '<meta http-equiv=refresh content="0; url={}">']
+    rows = [(base, form.format(target), to) for form in forms for target, to in cases.items()]
+    rows += [("https://a.test", forms[0].format("next.html"), "https://a.test/next.html")]
+    pages = spark.createDataFrame(rows, "url string, html string, expected string")
+    found = sorted(tuple(r) for r in url_filter.page_links(pages).collect())
+    assert found == sorted((url, to) for url, _, to in rows)
+
+
 def test_layout():
     page = """<!DOCTYPE html><title>No</title><style>p{}</style><h1>Judul  besar</h1><p>Satu <b>dua</b>
       tiga<p>Empat<br>lima &amp; enam<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>
