@@ -15,21 +15,35 @@ from pyspark.sql import DataFrame
 from kosakata.functions.html import Element, parse
 from kosakata.llm.texts import map_texts
 
-UNSEEN = frozenset("script style template noscript title meta link datalist object iframe audio video canvas svg".split())
+UNSEEN = frozenset("script style template noscript title meta link datalist object iframe audio video canvas".split())
 #: Blocks set off by a blank line, and those that only start a line.
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 LINES = frozenset(
     "address article aside body center dd details dialog div dt fieldset figcaption footer form header hr html "
     "legend li main menu nav option section summary tr caption".split()
 )
-HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+#: Elements of a drawing that show the text inside them.
+DRAWN_TEXT = frozenset(("text", "foreignobject"))
+COMMENT = re.compile(r"/\*.*?\*/", re.S)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
-def is_hidden(el: Element) -> bool:
+def style_of(el: Element) -> dict[str, str]:
+    """The properties of the element's own style; the last value counts, an important one first."""
+    found: dict[str, tuple[bool, str]] = {}
+    for part in COMMENT.sub("", el.attrs.get("style") or "").lower().split(";"):
+        name, _, value = part.partition(":")
+        value, mark, _ = value.partition("!")
+        if value.strip() and (mark or not found.get(name.strip(), (False,))[0]):
+            found[name.strip()] = bool(mark), value.strip()
+    return {name: value for name, (_, value) in found.items()}
+
+
+def is_removed(el: Element, style: dict[str, str]) -> bool:
+    """Whether the element is left out with all that it holds."""
     a = el.attrs
     return (
-        el.tag in UNSEEN or "hidden" in a or bool(HIDDEN_STYLE.search(a.get("style", "")))
+        el.tag in UNSEEN or "hidden" in a or style.get("display") == "none"
         or el.tag == "input" or (el.tag == "dialog" and "open" not in a)
     )
 
@@ -109,29 +123,38 @@ def render(html: str) -> str:
     """The visible text of a page; empty for an empty page."""
     layouts, tables, lists = [Layout()], [], []
     # Elements are entered and left from a stack, as pages may nest deeper than Python's calls.
-    todo: list[tuple[bool, Element | str]] = [(True, c) for c in reversed(parse(html).root.children)]
+    # Each inherits whether it is visible, and whether text is shown at its place in a drawing.
+    todo: list[tuple[bool, Element | str, bool, bool]] = [(True, c, True, True) for c in reversed(parse(html).root.children)]
     while todo:
-        entering, node = todo.pop()
+        entering, node, visible, drawn = todo.pop()
         page = layouts[-1]
         if isinstance(node, str):
-            page.text(node)
+            if visible and drawn:
+                page.text(node)
         elif entering:
-            if is_hidden(node):
+            style = style_of(node)
+            if is_removed(node, style):
                 continue
-            _enter(node, layouts, tables, lists)
-            todo.append((False, node))
-            todo += [(True, c) for c in reversed(node.children)]
+            visibility = style.get("visibility", "inherit")
+            if visibility in ("visible", "initial", "hidden", "collapse"):
+                visible = visibility in ("visible", "initial")
+            drawn = node.tag != "svg" and (drawn or node.tag in DRAWN_TEXT)
+            _enter(node, layouts, tables, lists, visible)
+            todo.append((False, node, visible, drawn))
+            todo += [(True, c, visible, drawn) for c in reversed(node.children)]
         else:
             _leave(node, layouts, tables, lists)
     return "\n".join(layouts[0].finish())
 
 
-def _enter(el: Element, layouts: list[Layout], tables: list, lists: list) -> None:
+def _enter(el: Element, layouts: list[Layout], tables: list, lists: list, visible: bool) -> None:
     page, tag = layouts[-1], el.tag
     if tag == "br":
         page.end_line(keep=True)
     elif tag == "img":
-        page.text(el.attrs.get("alt", ""))
+        page.text(el.attrs.get("alt", "") if visible else "")
+    elif tag == "text":  # stands apart from others in its drawing
+        page.text(" ")
     elif tag in ("td", "th") and tables:
         layouts.append(Layout())
     elif tag in APART or tag in LINES:
@@ -141,7 +164,7 @@ def _enter(el: Element, layouts: list[Layout], tables: list, lists: list) -> Non
         lists.append(int(start) if tag == "ol" and re.fullmatch(r"[0-9]{1,9}", start) else None if tag == "ul" else 1)
         page.indent += 2 if tag == "ul" else 4
     elif tag == "li" and lists:
-        page.mark = "- " if lists[-1] is None else f"{lists[-1]}. "
+        page.mark = "" if not visible else "- " if lists[-1] is None else f"{lists[-1]}. "
         if lists[-1] is not None:
             lists[-1] += 1
     elif tag in ("blockquote", "dd"):
@@ -167,6 +190,8 @@ def _leave(el: Element, layouts: list[Layout], tables: list, lists: list) -> Non
         return
     if tag in APART or tag in LINES:
         page.start_block(tag in APART and not (tag in ("ul", "ol") and len(lists) > 1))
+    if tag == "text":
+        page.text(" ")
     if tag in ("ul", "ol"):
         lists.pop()
         page.indent -= 2 if tag == "ul" else 4

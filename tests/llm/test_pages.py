@@ -52,6 +52,14 @@ def test_links_are_resolved_like_a_reader_follows_them(spark):
     assert found == sorted((url, to) for url, _, to in rows)
 
 
+def test_styles_and_drawings():
+    page = """<div style="backface-visibility: hidden">satu</div><div style="visibility:hidden">x<b style="visibility: visible">dua</b>
+      <ul><li>y</ul><img alt=z></div><div style="visibility:hidden; display:none">x<b style="visibility:visible">y</b></div>
+      <div style="display:none;display:block">tiga</div><div style="display:none!important;display:block">x</div>
+      <svg><title>x</title><desc>y</desc><g><path d="M0"/><text>empat</text><text>li<tspan>ma</tspan></text></g></svg>"""
+    assert html_text.render(page).split() == ["satu", "dua", "tiga", "empat", "lima"]
+
+
 def test_layout():
     page = """<!DOCTYPE html><title>No</title><style>p{}</style><h1>Judul  besar</h1><p>Satu <b>dua</b>
       tiga<p>Empat<br>lima &amp; enam<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>
