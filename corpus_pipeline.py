@@ -38,9 +38,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Append the packed token ids of each text and their number."""
-    tokens = bpe.encode(docs, tokenizer_path())
-    return tokens.withColumn("n_tokens", F.expr("cast(octet_length(token_ids) div 4 as bigint)"))
+    """Append the packed token ids of each text, their number and a digest of the text decoded from them."""
+    tokens = bpe.decode(bpe.encode(docs, tokenizer_path()), tokenizer_path())
+    return tokens.withColumns({
+        "n_tokens": F.expr("cast(octet_length(token_ids) div 4 as bigint)"),
+        "decoded_sha256": F.sha2(F.col("decoded").cast("binary"), 256),
+    }).drop("decoded")
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 import math
 import os
 import random
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kosakata.llm import bpe, decontaminate, quality, suffix_tree
 from kosakata.llm.jobs import tokenizer_path
 
@@ -35,6 +37,15 @@ def test_tokens_equal_the_library(spark):
     assert len(found) == len(texts) + 1
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizer files")
+def test_last_stage_decodes_its_tokens(spark):
+    library = Tokenizer.from_file(tokenizer_path())
+    docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id int, text string")
+    for row in corpus_pipeline.tokenise(spark, docs, "").collect():
+        decoded = library.decode(library.encode(row.text, add_special_tokens=False).ids, skip_special_tokens=False)
+        assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+
+
 def _brute_force(text, items, window):
     words, hit, found = decontaminate.words_of((text or "").encode()), set(), set()
     for item, passage in items:
