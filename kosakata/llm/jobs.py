@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kosakata.llm import (
     bpe,
+    conversation_trie,
     decontaminate,
     exact_dedup,
     html_text,
@@ -20,14 +21,18 @@ from kosakata.llm import (
     personal_data,
     quality,
     secret_scan,
+    sharding,
     suffix_tree,
     url_filter,
+    whitening,
 )
 from kosakata.llm.texts import fold
+from kosakata.sources.store import materialize
 from kosakata.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 GOOD_SCORE = 0.3
+SHARDS = 8
 #: Sites and sections that the crawl allows or blocks: host, start of the path, decision.
 URL_RULES = [
     ("net", "/", "block"),
@@ -134,3 +139,40 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         secret_scan.span_list(F.concat(known, owned)).alias("spans"),
         "n_copied",
     )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the first components of their covariance, one row a component.
+
+    A deviation beyond the range of bigint, as sums over very many vectors give, is null;
+    ``whitening.whiten`` returns it whole.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    found = whitening.whiten(vectors, model, keep=["vec_id"])
+    explained = F.array(*(F.lit(float(e)) for e in (model.explained if model else ()))).cast("array<double>")
+    return found.select(
+        "vec_id", F.expr("try_cast(deviation as bigint)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")
+    ).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows if model else 0).cast("bigint").alias("n"),
+        "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, its place there, and its shard once there is one more."""
+    placed = sharding.place_documents(read_table(spark, folder, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def build_conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The shared openings of all conversations.
+
+    Conversations come in fives that start alike: each takes its first turns, none to
+    eight by its id, from the first of its five.
+    """
+    sequences = materialize(conversation_trie.turn_sequences(read_table(spark, folder, "conversations")))
+    first = F.col("conv_id") - F.col("conv_id") % 5
+    opened = conversation_trie.share_openings(sequences, first, fold("conv_id", 9), most=8)
+    return conversation_trie.prefix_trie(opened)
