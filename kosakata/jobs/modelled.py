@@ -161,28 +161,22 @@ def stream_lexicon_refresh(spark: SparkSession, folder: str, annotator: Callable
     return state.vocabulary.read().select("word", "batch_id", "first_doc")
 
 
-def search_event_stream(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
-    """Search terms streamed against the word profiles; events stored and published as JSON.
-
-    The profile join runs inside ``foreachBatch``, where each micro-batch is a
-    batch query with adaptive execution: a small profile table is broadcast and a
-    hot search word is split by skew-join handling.
-    """
+def _published_searches(spark: SparkSession, folder: str, rater: Callable) -> tuple[DataFrame, str]:
     profiles = materialize(word_profile(spark, folder, rater))
     out = run_folder(spark, "search_events")
     terms = runner.file_stream(spark, f"{folder.rstrip('/')}/search_terms.parquet")
+    return searches.publish_search_events(terms, profiles, out), out
 
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        events = searches.search_events(batch.dropDuplicates(["search_id"]), profiles).persist()
-        runner.epoch_partitions(f"{out}/events")(events, epoch_id)
-        runner.epoch_partitions(f"{out}/topic")(searches.event_json(events), epoch_id)
-        events.unpersist()
 
-    runner.run_available(
-        terms.select("search_id", "searched_at", "term").writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{out}/checkpoint")
-    )
-    return spark.read.parquet(f"{out}/events").drop("epoch").dropDuplicates(["search_id"])
+def search_event_stream(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
+    """The event of each search that the lexicon answers."""
+    return _published_searches(spark, folder, rater)[0]
+
+
+def publish_search_events(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
+    """The messages sent to the search topic, one for each answered search."""
+    _, out = _published_searches(spark, folder, rater)
+    return runner.read_epochs(spark, f"{out}/topic", "search_id bigint, value string")
 
 
 def gold_pos_table(spark: SparkSession, folder: str, tagger: Callable) -> DataFrame:

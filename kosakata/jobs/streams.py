@@ -6,6 +6,8 @@ new run folder, then its sink is read back as the final result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kosakata.jobs.dataset import DataSet
@@ -50,12 +52,12 @@ def stream_parse_searches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _running_counts(spark: SparkSession, folder: str, keys: list[str], mode: str = "complete") -> DataFrame:
+def _running_counts(spark: SparkSession, folder: str, keys: list[str], count: Callable | None = None) -> DataFrame:
     out = run_folder(spark, "search_counts")
     parsed = searches.parsed_searches(runner.file_stream(spark, _topic(folder, "search_messages")))
-    counts = searches.search_counts(parsed, keys)
-    runner.run_available(searches.write_running_counts(counts, keys, f"{out}/counts", f"{out}/checkpoint", mode))
-    return searches.read_running_counts(spark, f"{out}/counts", keys, mode)
+    count = count or (lambda messages: searches.count_by(messages, keys))
+    runner.run_available(searches.write_running_counts(parsed, count, f"{out}/counts", f"{out}/checkpoint"))
+    return searches.read_running_counts(spark, f"{out}/counts", keys)
 
 
 def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,12 +74,7 @@ def stream_word_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts per word, per label and per word and label from one streaming query."""
-    out = run_folder(spark, "search_counts")
-    parsed = searches.parsed_searches(runner.file_stream(spark, _topic(folder, "search_messages")))
-    keys = ["grouping", "searched_word", "sentiment_label"]
-    runner.run_available(searches.write_running_counts(searches.all_search_counts(parsed), keys,
-                                                       f"{out}/counts", f"{out}/checkpoint"))
-    return searches.read_running_counts(spark, f"{out}/counts", keys)
+    return _running_counts(spark, folder, ["grouping", "searched_word", "sentiment_label"], searches.count_all)
 
 
 def approx_distinct_search_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,9 +87,11 @@ def stream_approx_distinct_search_words(spark: SparkSession, folder: str) -> Dat
     """The same estimates kept as streaming sketch state over the topic (one sketch per day)."""
     out = run_folder(spark, "distinct_words")
     parsed = searches.parsed_searches(runner.file_stream(spark, _topic(folder, "search_messages")))
-    runner.run_available(searches.write_running_counts(
-        searches.approx_distinct_words_per_day(parsed), ["day"], f"{out}/days", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/days").select("day", "distinct_words")
+    runner.run_available(
+        searches.approx_distinct_words_per_day(parsed).writeStream.outputMode("complete")
+        .foreachBatch(runner.epoch_partitions(f"{out}/days")).option("checkpointLocation", f"{out}/checkpoint")
+    )
+    return runner.read_latest_epoch(spark, f"{out}/days").select("day", "distinct_words")
 
 
 def normalize_search_term(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,34 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-SEARCH_EVENT_SCHEMA = T.StructType([
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("searched_word", T.StringType()),
-    T.StructField("part_of_speech", T.StringType()),
-    T.StructField("sentiment_label", T.StringType()),
-    T.StructField("derived_words", T.ArrayType(T.StringType())),
-    T.StructField("synonyms", T.ArrayType(T.StringType())),
-    T.StructField("antonyms", T.ArrayType(T.StringType())),
-    T.StructField("context", T.ArrayType(T.StringType())),
-])
-"""The eight-field search event, as published by the search job."""
-
-
-def _parsed_object(value: str) -> F.Column:
-    # As the only element of an array: trailing text, a second value or a bare
-    # scalar then fail, which a JSON parser alone would let pass.
-    whole = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
-    is_object = F.startswith(F.schema_of_variant(F.try_variant_get(whole, "$[0]", "variant")), F.lit("OBJECT"))
-    alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
-    return F.when(is_object & alone, F.try_variant_get(whole, "$[0]", "variant"))
+
+
+def _with_object(messages: DataFrame, fields: str) -> DataFrame:
+    """Replace ``value`` by the ``fields`` of its JSON object; NULL when it is anything else.
+
+    Of a repeated field the last one counts. The value is read as the first of two
+    elements, so text after it, or a second value, is noticed.
+    """
+    pair = F.concat(F.lit("["), F.col("value"), F.lit(",{}]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = messages.withColumn("value", F.from_json(pair, f"array<struct<{fields}>>", strict))
+    # A projection of its own: Catalyst keeps it apart, so the JSON is parsed once.
+    return read.withColumn("value", F.when(F.size("value") == 2, F.col("value")[0]))
 
 
 def _string_field(parsed: str, name: str) -> F.Column:
     """A field's text; NULL when it is missing, null or not a string."""
-    field = F.try_variant_get(parsed, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(parsed, f"$.{name}", "string"))
+    field = F.col(parsed)[name]
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
 def decode_articles(messages: DataFrame) -> DataFrame:
@@ -47,11 +38,10 @@ def decode_articles(messages: DataFrame) -> DataFrame:
     ``url`` and a ``content`` that are strings; a ``title`` that is none is NULL.
     ``doc_id`` is the message offset; further columns of the messages are kept. Copies of a message are not removed here (see ``article_records``).
     """
-    # The JSON is parsed once; Catalyst keeps that projection apart from the fields'.
     own = [c for c in messages.columns if c not in ("msg_offset", "value")]
-    parsed = messages.select("msg_offset", *own, _parsed_object("value").alias("a"))
+    parsed = _with_object(messages, "url variant, title variant, content variant")
     fields = parsed.select(
-        F.col("msg_offset").alias("doc_id"), *own, *(_string_field("a", f).alias(f) for f in ("url", "title", "content"))
+        F.col("msg_offset").alias("doc_id"), *own, *(_string_field("value", f).alias(f) for f in ("url", "title", "content"))
     )
     return fields.where(F.col("url").isNotNull() & F.col("content").isNotNull())
 
@@ -65,21 +55,14 @@ def parse_search_events(messages: DataFrame) -> DataFrame:
     """One row per search message: offset, broker time and the event's text fields.
 
     Values that are NULL, not JSON, truncated or not an object give a row whose
-    fields are all NULL; no row is filtered and no time rule applies.
+    fields are all NULL; no row is filtered and no time rule applies. Further columns of
+    the messages are kept.
     """
-    parsed = messages.select(
-        "msg_offset", "received_at",
-        _parsed_object("value").isNotNull().alias("ok"),
-        F.from_json("value", SEARCH_EVENT_SCHEMA).alias("ev"),
-    )
-    ok = F.col("ok")
-    return parsed.select(
-        "msg_offset",
-        "received_at",
-        F.when(ok, F.col("ev.timestamp")).alias("event_timestamp"),
-        F.when(ok, F.col("ev.searched_word")).alias("searched_word"),
-        F.when(ok, F.col("ev.sentiment_label")).alias("sentiment_label"),
-        F.when(ok, F.col("ev.part_of_speech")).alias("part_of_speech"),
+    texts = "timestamp string, searched_word string, sentiment_label string, part_of_speech string"
+    own = [c for c in messages.columns if c != "value"]
+    return _with_object(messages, texts).select(
+        *own, F.col("value.timestamp").alias("event_timestamp"),
+        "value.searched_word", "value.sentiment_label", "value.part_of_speech",
     )
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kosakata.sources.store import read_or_none
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,14 +44,6 @@ def run_available(writer) -> StreamingQuery:
     return query
 
 
-def overwrite_table(path: str):
-    """A ``foreachBatch`` function that replaces ``path`` with each batch (complete-mode results)."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def epoch_partitions(path: str):
     """A ``foreachBatch`` function that stores each batch as partition ``epoch=N``.
 
@@ -60,3 +54,15 @@ def epoch_partitions(path: str):
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
 
     return write
+
+
+def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What ``epoch_partitions`` stored at ``path``, of all batches; no rows when nothing was stored yet."""
+    stored = read_or_none(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else spark.read.schema(schema).parquet(path)
+
+
+def read_latest_epoch(spark: SparkSession, path: str) -> DataFrame:
+    """The last batch stored at ``path``, as for results that each trigger gives whole."""
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("epoch") == stored.agg(F.max("epoch")).first()[0]).drop("epoch")
