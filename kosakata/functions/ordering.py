@@ -1,4 +1,4 @@
-"""Distributed 1-based row numbers over a total order.
+"""Distributed row numbers and running totals over a total order.
 
 ``row_number()`` over a window with no partition moves every row into one
 task. Here the rows are range-partitioned and sorted, each partition counts
@@ -37,3 +37,19 @@ def with_row_number(df: DataFrame, order_cols: list[str], name: str) -> DataFram
         .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + 1).cast("bigint"))
         .drop("_part", "_local", "_off")
     )
+
+
+def with_running_totals(df: DataFrame, order_cols: list[str], totals: dict[str, str]) -> DataFrame:
+    """``df`` with, for each ``name: column`` of ``totals``, the sum of the column up to and with the row.
+
+    The order should be total. As with row numbers, each range of rows is summed by
+    itself and the sums of the ranges before it are added.
+    """
+    ranged = materialize(df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_part").agg(*(F.sum(c).alias(f"_{n}") for n, c in totals.items()))
+    before = sums.select("_part", *(F.coalesce(F.sum(f"_{n}").over(earlier), F.lit(0)).alias(f"_{n}") for n in totals))
+    inside = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(F.broadcast(before), "_part").withColumns(
+        {n: F.sum(c).over(inside) + F.col(f"_{n}") for n, c in totals.items()}
+    ).drop("_part", *(f"_{n}" for n in totals))

@@ -10,6 +10,7 @@ from kosakata.jobs.dataset import DEFAULT_CUTOFF, DataSet
 from kosakata.operators import extract
 from kosakata.plans import corpus, dictionary
 from kosakata.sources import archive, textio
+from kosakata.sources.store import materialize
 from kosakata.workspace import run_folder
 
 ARTICLE_URL_TEMPLATE = "https://berita.example/%d/berita/sukan/%d"
@@ -35,23 +36,27 @@ def append_articles(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) ->
     return corpus.append_articles(spark, pages, cutoff, run_folder(spark, "append_articles"))
 
 
-def _number_range(pages: DataFrame) -> tuple[int, int]:
-    # Candidate range: from the smallest to 20 past the largest article number seen.
-    nums = pages.select(F.expr("try_cast(regexp_extract(url, '^[^:]+://[^/]*/([0-9]+)', 1) AS BIGINT)").alias("n"))
-    row = nums.agg(F.min("n").alias("lo"), F.max("n").alias("hi")).first()
-    return (row["lo"] or 0), (row["hi"] or 0) + 20
-
-
 def candidate_urls(spark: SparkSession, folder: str, template: str = ARTICLE_URL_TEMPLATE) -> DataFrame:
-    """Article numbers from the smallest seen to 20 past the largest, as site URLs."""
-    lo, hi = _number_range(DataSet(spark, folder).table("news_pages"))
-    return corpus.candidate_urls(spark, lo, hi, template)
+    """The article numbers that any crawl range asks for, as site URLs."""
+    return corpus.candidate_urls(corpus.requested_numbers(DataSet(spark, folder).table("crawl_ranges")), template)
 
 
 def new_urls(spark: SparkSession, folder: str, template: str = ARTICLE_URL_TEMPLATE) -> DataFrame:
-    pages = DataSet(spark, folder).table("news_pages")
-    lo, hi = _number_range(pages)
-    return corpus.new_urls(corpus.candidate_urls(spark, lo, hi, template), pages)
+    return corpus.new_urls(candidate_urls(spark, folder, template), DataSet(spark, folder).table("news_pages"))
+
+
+def crawl_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each crawl range has got, and the articles gained from it."""
+    ds = DataSet(spark, folder)
+    pages = ds.table("news_pages")
+    articles = materialize(corpus.build_article_corpus(pages).select("url"))
+    return corpus.crawl_progress(ds.table("crawl_ranges"), pages, articles)
+
+
+def reconcile_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles that the archive or the article topic lost, or that differ between them."""
+    ds = DataSet(spark, folder)
+    return corpus.reconcile_articles(corpus.build_article_corpus(ds.table("news_pages")), ds.delivered)
 
 
 def write_article_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kosakata.functions.ordering import with_running_totals
 from kosakata.operators.extract import ArticleLayout, parse_news_pages
+from kosakata.operators.monitoring import current_versions
 from kosakata.sources import archive
 from kosakata.sources.store import BatchTable, materialize
 
@@ -74,11 +76,26 @@ def append_articles(spark: SparkSession, pages: DataFrame, cutoff, folder: str,
     return table.read()
 
 
-def candidate_urls(spark: SparkSession, lo: int, hi: int, template: str) -> DataFrame:
-    """``(article_id, url)`` for ids ``lo..hi``; ``template`` has ``%d`` for each use of the id."""
+NUMBERS_AT_ONCE = 10_000
+
+
+def requested_numbers(ranges: DataFrame) -> DataFrame:
+    """``article_id``: each number that a range ``first_no`` to ``last_no`` asks for, once.
+
+    A range whose end lies before its start asks for nothing.
+    """
+    asked = ranges.where(F.col("first_no") <= F.col("last_no")).select("first_no", "last_no")
+    # Long ranges are cut first, so no row holds all numbers of one.
+    step = F.lit(NUMBERS_AT_ONCE).cast("bigint")
+    cut = asked.select("last_no", F.explode(F.sequence("first_no", "last_no", step)).alias("start"))
+    numbers = F.sequence("start", F.least(F.col("start") + (NUMBERS_AT_ONCE - 1), F.col("last_no")))
+    return cut.select(F.explode(numbers).alias("article_id")).distinct()
+
+
+def candidate_urls(numbers: DataFrame, template: str) -> DataFrame:
+    """``(article_id, url)`` for each ``article_id``; ``template`` has ``%d`` for each use of it."""
     n = template.count("%d")
-    ids = spark.range(lo, hi + 1).select(F.col("id").alias("article_id"))
-    return ids.select("article_id", F.format_string(template, *([F.col("article_id")] * n)).alias("url"))
+    return numbers.select("article_id", F.format_string(template, *([F.col("article_id")] * n)).alias("url"))
 
 
 def article_number(url) -> F.Column:
@@ -95,3 +112,70 @@ def new_urls(candidates: DataFrame, pages: DataFrame) -> DataFrame:
     )
     keyed = candidates.withColumn("segment", F.col("article_id").cast("string"))
     return keyed.join(archived, "segment", "left_anti").select("article_id", "url")
+
+
+def _numbered(pages: DataFrame) -> DataFrame:
+    """The pages whose address has an article number, with that number as ``n``."""
+    segment = article_number("url")
+    return pages.withColumn("segment", segment).withColumn("n", F.expr("try_cast(segment as bigint)")).where(
+        F.col("n").cast("string") == F.col("segment")
+    ).drop("segment")
+
+
+def crawl_progress(ranges: DataFrame, pages: DataFrame, articles: DataFrame) -> DataFrame:
+    """How many numbers of each range were fetched, failed or are open, and how many gave an article.
+
+    ``articles`` are corpus rows. A number counts as fetched when any of its pages is good,
+    as failed when it has pages but no good one; ranges may overlap and have any length.
+    The numbers are sorted once and counted from the start, and a range is the difference
+    of the counts at its ends, so no range is compared with the numbers it holds.
+    """
+    good = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    seen = _numbered(pages.select("url", F.coalesce(good, F.lit(False)).cast("int").alias("good"))).groupBy("n").agg(
+        F.max("good").alias("fetched"), (1 - F.max("good")).alias("failed")
+    )
+    gained = _numbered(articles.select("url")).select("n", F.lit(1).alias("articles")).distinct()
+    zero = F.lit(0)
+    counted = seen.join(gained, "n", "left").select(
+        "n", zero.alias("ask"), F.lit(None).cast("bigint").alias("range_id"), zero.alias("sign"), "fetched", "failed",
+        F.coalesce("articles", zero).alias("articles"),
+    )
+    # Each range asks for the counts before its first number and up to its last.
+    real = ranges.where(F.col("first_no") <= F.col("last_no"))
+    ends = F.explode(F.array(
+        F.struct((F.col("first_no") - 1).alias("n"), F.lit(-1).alias("sign")), F.struct(F.col("last_no").alias("n"), F.lit(1).alias("sign"))
+    ))
+    asks = real.select("range_id", ends.alias("e")).select(
+        "e.n", F.lit(1).alias("ask"), "range_id", "e.sign", *(zero.alias(c) for c in ("fetched", "failed", "articles"))
+    )
+    names = ("fetched", "failed", "articles")
+    totals = with_running_totals(
+        counted.unionByName(asks), ["n", "ask", "range_id", "sign"], {f"{c}_so_far": c for c in names}
+    )
+    held = totals.where("ask = 1").groupBy("range_id").agg(*(F.sum(F.col(f"{c}_so_far") * F.col("sign")).alias(c) for c in names))
+    numbers = F.greatest(F.col("last_no") - F.col("first_no") + 1, F.lit(0))
+    found = {c: F.coalesce(F.col(c), zero).cast("bigint") for c in names}
+    return ranges.join(held, "range_id", "left").select(
+        "range_id", "requested_at", numbers.alias("numbers"), found["fetched"].alias("fetched"), found["failed"].alias("failed"),
+        (numbers - found["fetched"] - found["failed"]).alias("not_fetched"), found["articles"].alias("articles"),
+    )
+
+
+def reconcile_articles(corpus: DataFrame, records: DataFrame) -> DataFrame:
+    """``(url, status, fetched_at, published_at)``: where the archive and the article topic differ.
+
+    ``corpus`` are archived articles, ``records`` the topic's article records, of which
+    the latest of each URL counts. ``status`` is ``archive_only``, ``topic_only``,
+    ``same`` or ``different``. Empty articles are on neither side, and a missing title
+    equals none. Texts are compared by their digests, so none is shuffled.
+    """
+    length = F.octet_length("title").cast("string")
+    text = F.sha2(F.concat(length, F.lit(":"), F.col("title"), F.col("content")).cast("binary"), 256)
+    archived = corpus.where(F.col("content") != "").select("url", "fetched_at", text.alias("archived"))
+    told = records.select("url", "published_at", "doc_id", text.alias("told"), (F.col("content") != "").alias("full"))
+    current = current_versions(told, "published_at", "doc_id").where("full").select("url", "published_at", "told")
+    status = (
+        F.when(F.col("published_at").isNull(), "archive_only").when(F.col("fetched_at").isNull(), "topic_only")
+        .when(F.col("archived") == F.col("told"), "same").otherwise("different")
+    )
+    return archived.join(current, "url", "full_outer").select("url", status.alias("status"), "fetched_at", "published_at")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "news_pages",
+    "crawl_ranges",
     "article_messages",
     "dictionary_pages",
     "search_terms",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -36,13 +37,60 @@ def test_article_corpus_takes_the_latest_good_fetch(spark):
 
 
 def test_candidate_and_new_urls(spark):
-    candidates = corpus.candidate_urls(spark, 7, 9, "http://a/%d/x/%d")
+    ranges = spark.createDataFrame([(7, 8), (8, 9), (9, 7)], "first_no bigint, last_no bigint")
+    candidates = corpus.candidate_urls(corpus.requested_numbers(ranges), "http://a/%d/x/%d")
     assert rows(candidates) == [(7, "http://a/7/x/7"), (8, "http://a/8/x/8"), (9, "http://a/9/x/9")]
     pages = spark.createDataFrame([(1, "http://a/7/x/7-judul", day(1), 200, "x"), (2, "http://a/8/x", day(1), 503, "x"),
                                    (3, "http://a/x/9", day(1), 200, "x"), (4, "http://a/9", day(1), 200, None)], PAGES)
     assert rows(corpus.new_urls(candidates, pages)) == [(8, "http://a/8/x/8"), (9, "http://a/9/x/9")]
 
 
+def test_archive_and_topic_are_compared(spark):
+    archived = spark.createDataFrame(
+        [("a", day(1), "t", "isi"), ("b", day(1), "t", "isi"), ("c", day(1), "t", ""), ("d", day(1), "t", "isi"), ("e", day(1), "ti", "si"),
+         ("h", day(1), "t", "isi")], "url string, fetched_at timestamp, title string, content string")
+    told = spark.createDataFrame(
+        [(1, day(2), "a", "t", "lama"), (3, day(3), "a", "t", "isi"), (2, day(3), "a", "t", "lain"), (3, day(3), "a", "t", "isi"),
+         (4, day(2), "c", "t", "isi"), (5, day(2), "d", None, "isi"), (6, day(2), "e", "t", "isi"), (7, day(2), "f", None, "isi"),
+         (8, day(2), "g", "t", ""), (9, day(2), "h", "t", "isi"), (10, day(3), "h", "t", "")],
+        "doc_id bigint, published_at timestamp, url string, title string, content string")
+    assert rows(corpus.reconcile_articles(archived, told)) == [
+        ("a", "same", day(1), day(3)), ("b", "archive_only", day(1), None), ("c", "topic_only", None, day(2)),
+        ("d", "different", day(1), day(2)), ("e", "different", day(1), day(2)), ("f", "topic_only", None, day(2)),
+        ("h", "archive_only", day(1), None),
+    ]
+
+
+def test_crawl_progress_equals_counting_each_number(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "NUMBERS_AT_ONCE", 7)
+    rng = random.Random(6)
+    fetches = [(i, f"http://a/{rng.choice(['', '0'] + [''] * 9)}{rng.randrange(1, 200)}/x", day(1), rng.choice([200, 503, None]),
+                rng.choice(["x", None])) for i in range(300)]
+    fetches += [(900, "http://a/x/7", day(1), 200, "x"), (901, None, day(1), 200, "x"), (902, "http://a/" + "9" * 40, day(1), 200, "x")]
+    good, tried = set(), set()
+    for _, url, _, status, html in fetches:
+        segment = url.split("/")[3] if url else ""
+        if segment.isdigit() and len(segment) < 19 and str(int(segment)) == segment:
+            tried.add(int(segment))
+            if status == 200 and html is not None:
+                good.add(int(segment))
+    articles = {n for n in good if n % 3 == 0}
+    ranges = [(i, day(2), a, a + rng.randrange(-3, 60)) for i, a in enumerate(rng.randrange(1, 200) for _ in range(80))]
+    ranges += [(98, day(2), 1, 10**15), (99, day(2), 500, 500)]
+    expected = []
+    for i, at, first, last in ranges:
+        inside = [{n for n in s if first <= n <= last} for s in (good, tried - good, articles)]
+        size, (fetched, failed, gained) = max(last - first + 1, 0), map(len, inside)
+        expected.append((i, at, size, fetched, failed, size - fetched - failed, gained))
+    table = spark.createDataFrame(ranges, "range_id bigint, requested_at timestamp, first_no bigint, last_no bigint")
+    urls = spark.createDataFrame([(f"http://a/{n}/{k}",) for n in articles for k in "yz"], "url string")
+    pages = spark.createDataFrame(fetches, PAGES)
+    assert rows(corpus.crawl_progress(table, pages, urls)) == sorted(expected)
+    numbers = {r.article_id for r in corpus.requested_numbers(table.where("range_id < 98")).collect()}
+    assert numbers == {n for i, _, a, b in ranges if i < 98 for n in range(a, b + 1)}
+
+
+
 def test_dictionary_takes_the_latest_page_with_definitions(spark):
     def entry(text):
         return f'<div class="panel-body"><div id="1">{text}</div></div><table class="info"><tr><td><font>[kata nama]</font></td></tr></table>'
