@@ -12,6 +12,7 @@ common enough to be bounded in number are sent to the tasks, the others are join
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,10 +30,10 @@ DIVERGENCE = 20.0  # least gain of a context in nats over all its occurrences
 COMMON_SHARE = 2e-6
 COMMON_GRAMS = 1e-7
 HELD_AT_ONCE = 1 << 21
+SCORED_AT_ONCE = 1 << 20
 #: Ends a text, among characters as among words; no word holds a line break.
 END = b"\n"
-TAIL = "array<struct<token:binary,times:bigint>>"
-GRAMS = "array<struct<old:bigint,new:bigint,times:bigint>>"
+GRAMS = "array<struct<old:bigint,new:bigint>>"
 
 #: A gram is a character with the DEPTH before it: the older half in ``old``, the newer in ``new``.
 BITS = 21
@@ -42,10 +43,13 @@ CHARACTERS = 0x110000
 WIDEST = int(2 ** (63 / (DEPTH + 1))) - 1
 
 
+def characters(text: bytes) -> np.ndarray:
+    return np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+
+
 def symbols(text: bytes) -> np.ndarray:
     """Characters of the text: A-Z lower-cased, words parted by one space, then the end."""
-    plain = END * DEPTH + b" ".join(text.lower().split()) + END
-    return np.frombuffer(plain.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    return characters(END * DEPTH + b" ".join(text.lower().split()) + END)
 
 
 def _numbered(ranks: np.ndarray, width: int) -> np.ndarray:
@@ -171,13 +175,56 @@ def suffix_tree(docs: DataFrame, training: Column, text: str = "text", divergenc
     return materialize(chances)
 
 
+#: No gram's number: an empty slot, and a gram with a character that has no number.
+FREE, STRANGE = -1, -2
+
+
+class GramTable:
+    """log10 chances of numbered grams in an open-addressed table that answers for whole arrays.
+
+    A gram that finds no place within PROBES slots is left out, the rarest first, and so
+    counts as one of those that are joined.
+    """
+
+    PROBES = 6
+
+    def __init__(self, codes: np.ndarray, logs: np.ndarray):
+        """``codes`` from the rarest to the most frequent gram."""
+        self.bits = max(4, int(4 * len(codes)).bit_length())
+        self.keys, self.logs = np.full(1 << self.bits, FREE), np.zeros(1 << self.bits)
+        for probe in range(self.PROBES):
+            at = self._slots(codes, probe)
+            free = self.keys[at] == FREE
+            self.keys[at[free]] = codes[free]
+            placed = self.keys[at] == codes
+            self.logs[at[placed]] = logs[placed]
+            codes, logs = codes[~placed], logs[~placed]
+
+    def _slots(self, codes: np.ndarray, probe: int) -> np.ndarray:
+        spread = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)
+        return (spread.astype(np.int64) + probe) & (1 << self.bits) - 1
+
+    def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of each gram, 0 where it is not held, and whether it is."""
+        at = self._slots(codes, 0)
+        found = self.keys[at] == codes
+        logs = np.where(found, self.logs[at], 0.0)
+        left = np.flatnonzero(~found & (codes != STRANGE) & (self.keys[at] != FREE))
+        for probe in range(1, self.PROBES):
+            at = self._slots(codes[left], probe)
+            hit = self.keys[at] == codes[left]
+            logs[left[hit]], found[left[hit]] = self.logs[at[hit]], True
+            left = left[~hit]
+        return logs, found
+
+
 class CommonGrams:
     """log10 chances of the grams that make up at least ``share`` of all, for use in the tasks."""
 
     def __init__(self, chances: DataFrame, share: float):
         total = chances.agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
-        found = chances.where(F.col("seen") >= share * total).select("old", "new", F.log10("chance").alias("log")).toArrow()
-        old, new, logs = (found[c].to_numpy() for c in ("old", "new", "log"))
+        found = chances.where(F.col("seen") >= share * total).select("old", "new", "seen", F.log10("chance").alias("log")).toArrow()
+        old, new, seen, logs = (found[c].to_numpy() for c in ("old", "new", "seen", "log"))
         last, times = np.unique(new & ((1 << BITS) - 1), return_counts=True)
         self.alphabet = np.sort(last[np.argsort(-times, kind="stable")[: WIDEST - 1]])
         ranks, codes = self._ranks(), np.zeros(len(old), np.int64)
@@ -187,10 +234,8 @@ class CommonGrams:
                 rank = ranks[half >> BITS * k & ((1 << BITS) - 1)]
                 inside &= rank < len(self.alphabet)
                 codes = codes * len(self.alphabet) + rank
-        order = np.argsort(codes[inside])
-        # The closing entry is larger than any gram.
-        self.codes = np.append(codes[inside][order], np.iinfo(np.int64).max)
-        self.logs = np.append(logs[inside][order], 0.0)
+        order = np.argsort(seen[inside], kind="stable")
+        self.codes, self.logs = codes[inside][order], logs[inside][order]
 
     def _ranks(self) -> np.ndarray:
         ranks = np.full(CHARACTERS, len(self.alphabet), np.int64)
@@ -198,25 +243,27 @@ class CommonGrams:
         return ranks
 
     def scorer(self):
-        """A function from a text to the sum over its common grams, and its others with their counts."""
-        ranks = self._ranks()
+        """A function from texts, as lists of words, to the sum over each one's common grams, and its others.
 
-        def score(text: bytes) -> tuple[float, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-            s = symbols(text)
+        The others are given as ``old`` and ``new``, with the number of them in each text.
+        """
+        ranks, table = self._ranks(), GramTable(self.codes, self.logs)
+
+        def score(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            s = characters(b"".join(END * DEPTH + b" ".join(words) + END for words in texts))
+            # Line breaks stand only around the texts, so they show where each starts.
+            starts = np.flatnonzero(s == END[0])[:: DEPTH + 1]
             rank = ranks[s]
-            codes, others = _numbered(rank, len(self.alphabet)), []
-            strange = rank == len(self.alphabet)
-            if strange.any():
-                near = np.convolve(strange, np.ones(DEPTH + 1, np.int64))[: len(s)] > 0
-                near[:DEPTH] = False
-                others += _grams(s, near)
-                codes = codes[~near[DEPTH:]]
-            codes, times = np.unique(codes, return_counts=True)
-            at = np.searchsorted(self.codes, codes)
-            common = self.codes[at] == codes
-            if not common.all():
-                others.append((*_halves(codes[~common], self.alphabet), times[~common]))
-            return float(self.logs[at[common]] @ times[common]), others
+            codes = np.concatenate([np.full(DEPTH, STRANGE), _numbered(rank, len(self.alphabet))])
+            strange = np.flatnonzero(rank == len(self.alphabet))
+            codes[np.minimum(strange[:, None] + np.arange(DEPTH + 1), len(s) - 1)] = STRANGE
+            logs, found = table.look_up(codes)
+            found[starts[:, None] + np.arange(DEPTH)] = True
+            logs[starts[:, None] + np.arange(DEPTH)] = 0.0
+            at = np.flatnonzero(~found)
+            old, new = (sum(s[at - k].astype(np.int64) << BITS * (k % HALF) for k in part) for part in (range(HALF, 2 * HALF), range(HALF)))
+            per_text = np.diff(np.searchsorted(at, np.append(starts, len(s))))
+            return np.add.reduceat(logs, starts), old, new, per_text
 
         return score
 
@@ -228,6 +275,13 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return counted.groupBy("token").agg(F.sum("times").alias("times"))
 
 
+class _Gains(dict):
+    """What common words add to a score; not a number for all others."""
+
+    def __missing__(self, word: bytes) -> float:
+        return math.nan
+
+
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text by the suffix tree and by add-one word counts, both learnt where ``training`` holds.
 
@@ -245,44 +299,39 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     }
 
     def make():
-        gains = {w: float(np.log10(n + 1)) for w, n in common.items()}
+        gains = _Gains({w: float(np.log10(n + 1)) for w, n in common.items()})
         score_grams = grams.scorer()
 
         def score(texts: list[bytes]) -> list[pa.Array]:
-            columns = [[], [], [], [], []]
-            others, ends = [], [0]
-            for t in texts:
-                counts = Counter(t.lower().split())
-                counts[END] += 1
-                rare = {w: n for w, n in counts.items() if w not in gains}
-                log, parts = score_grams(t)
-                others += parts
-                ends.append(ends[-1] + sum(len(p[0]) for p in parts))
-                row = (
-                    counts.total(), counts.total() - sum(rare.values()),
-                    sum(n * gains[w] for w, n in counts.items() if w in gains), log,
-                    [{"token": w, "times": n} for w, n in rare.items()],
-                )
-                for column, value in zip(columns, row):
-                    column.append(value)
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("token", pa.binary()), ("times", pa.int64())]))]
-            old, new, times = (np.concatenate([np.zeros(0, np.int64), *(p[i] for p in others)]) for i in range(3))
-            structs = pa.StructArray.from_arrays([pa.array(old), pa.array(new), pa.array(times)], ["old", "new", "times"])
-            return [*(pa.array(c, k) for c, k in zip(columns, kinds)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs)]
+            split = [t.lower().split() for t in texts]
+            scores, old, new, others = score_grams(split)
+            sums, rare, tails = [], [], [0]
+            for words in split:
+                words.append(END)
+                known = np.fromiter(map(gains.__getitem__, words), np.float64, len(words))
+                sums.append(np.nansum(known))
+                rare += [words[i] for i in np.flatnonzero(np.isnan(known))]
+                tails.append(len(rare))
+            structs = pa.StructArray.from_arrays([pa.array(old), pa.array(new)], ["old", "new"])
+            return [
+                pa.array(map(len, split), pa.int64()), pa.array(sums, pa.float64()), pa.array(scores),
+                pa.ListArray.from_arrays(pa.array(tails, pa.int32()), pa.array(rare, pa.binary())),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(others)]), pa.int32()), structs),
+            ]
 
         return score
 
-    outputs = f"n_tokens bigint, n_common bigint, gain double, score double, rare {TAIL}, grams {GRAMS}"
-    scored = materialize(map_texts(docs, outputs, make, text, [id_col]).withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("w")).select("row", "w.token", F.col("w.times").alias("here"))
+    outputs = f"n_tokens bigint, gain double, score double, rare array<binary>, grams {GRAMS}"
+    scored = materialize(map_texts(docs, outputs, make, text, [id_col], SCORED_AT_ONCE).withColumn("row", F.monotonically_increasing_id()))
+    rare = scored.select("row", F.explode("rare").alias("token"))
     joined = rare.join(words, "token").groupBy("row").agg(
-        F.sum("here").alias("n_rare"), F.sum(F.col("here") * F.log10(F.col("times") + 1)).alias("rare_gain")
+        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("times") + 1)).alias("rare_gain")
     )
-    others = scored.select("row", F.explode("grams").alias("g")).select("row", "g.old", "g.new", F.col("g.times").alias("here"))
-    logs = others.join(chances, ["old", "new"]).groupBy("row").agg(F.sum(F.col("here") * F.log10("chance")).alias("rare_score"))
+    others = scored.select("row", F.explode("grams").alias("g")).select("row", "g.old", "g.new")
+    logs = others.join(chances, ["old", "new"]).groupBy("row").agg(F.sum(F.log10("chance")).alias("rare_score"))
     gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
     return scored.join(joined, "row", "left").join(logs, "row", "left").select(
-        id_col, "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        id_col, "n_tokens", (F.col("n_tokens") - F.size("rare") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (gain - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
         (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),

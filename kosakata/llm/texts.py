@@ -18,19 +18,20 @@ SLICE_BYTES = 4 << 20
 TextFunction = Callable[[list[bytes]], list[pa.Array]]
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most SLICE_BYTES of text, or of one longer text."""
+def _slices(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most ``size`` bytes of text, or of one longer text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield start, stop
         start = stop
 
 
 def map_texts(
-    df: DataFrame, outputs: str, make: Callable[[], TextFunction], text: str = "text", keep: list[str] | None = None
+    df: DataFrame, outputs: str, make: Callable[[], TextFunction], text: str = "text", keep: list[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Append the columns that a function computes from each row's text.
 
@@ -38,7 +39,8 @@ def map_texts(
     texts (a null text is empty) and returns one Arrow array per output column.
     What ``make`` refers to is sent with the tasks (Spark broadcasts it when large), so
     its size must not depend on the table's. ``keep`` names the input columns to carry, all by default. An input column with
-    the name of an output is replaced by it.
+    the name of an output is replaced by it. The function gets some ``slice_bytes`` of text at
+    a time.
     """
     ship_package()
     added = T._parse_datatype_string(outputs)
@@ -54,7 +56,7 @@ def map_texts(
         function = make()
         for batch in batches:
             texts = batch.column(at).cast(pa.binary())
-            for start, stop in _slices(texts):
+            for start, stop in _slices(texts, slice_bytes):
                 part = pc.fill_null(texts[start:stop], b"").to_pylist()
                 columns = [batch.column(i)[start:stop] for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays(columns + function(part), names=labels)
