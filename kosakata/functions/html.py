@@ -20,6 +20,7 @@ Elements are listed in document order, so "the first X after Y" is an index scan
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -151,12 +152,20 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack: list[Element] = [self.root]
+        self.open: Counter[str] = Counter()  # open elements by name, so most searches of the stack are spared
         self.elements: list[Element] = []
         self.after_comment = False
 
     # -- helpers ---------------------------------------------------------
+    def _pop(self) -> Element:
+        el = self.stack.pop()
+        self.open[el.tag] -= 1
+        return el
+
     def _in_scope(self, tag: str, boundary=SCOPE_BOUNDARY) -> bool:
-        for el in reversed(self.stack[1:]):
+        if not self.open[tag]:
+            return False
+        for el in reversed(self.stack):
             if el.tag == tag:
                 return True
             if el.tag in boundary:
@@ -165,7 +174,7 @@ class _Builder(HTMLParser):
 
     def _pop_until(self, tags) -> None:
         while len(self.stack) > 1:
-            el = self.stack.pop()
+            el = self._pop()
             if el.tag in tags:
                 return
 
@@ -187,7 +196,7 @@ class _Builder(HTMLParser):
         if tag in CLOSES_P:
             self._close_p()
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
-            self.stack.pop()
+            self._pop()
         if tag == "li":
             self._close_siblings({"li"}, {"ul", "ol"})
         elif tag in ("dd", "dt"):
@@ -199,14 +208,17 @@ class _Builder(HTMLParser):
         el = self._insert(tag, attrs)
         if tag not in VOID:
             self.stack.append(el)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
+            self._pop()
 
     def _close_siblings(self, tags, container) -> None:
-        for el in reversed(self.stack[1:]):
+        if not any(self.open[tag] for tag in tags):
+            return
+        for el in reversed(self.stack):
             if el.tag in tags:
                 self._pop_until({el.tag})
                 return
@@ -232,7 +244,9 @@ class _Builder(HTMLParser):
             return
         # Any other end tag: close the nearest open element of that name unless
         # a special element lies in between.
-        for el in reversed(self.stack[1:]):
+        if not self.open[tag]:
+            return
+        for el in reversed(self.stack):
             if el.tag == tag:
                 self._pop_until({tag})
                 return
