@@ -104,21 +104,62 @@ class Layout:
         return self.lines
 
 
-def align(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells, each a list of lines, as lines with aligned columns."""
-    widths: list[int] = []
+class Cell:
+    """A table cell: its lines and how many columns and rows it covers."""
+
+    def __init__(self, lines: list[str], columns: int = 1, rows: int = 1):
+        self.lines, self.columns, self.rows = lines, columns, rows
+
+
+def span_of(el: Element, name: str, most: int) -> int:
+    """A cell's ``colspan`` or ``rowspan``, within the bounds that the HTML standard sets."""
+    value = (el.attrs.get(name) or "").strip()
+    number = int(value) if re.fullmatch("[0-9]{1,9}", value) else 1
+    return min(number, most) or (1 if name == "colspan" else most)
+
+
+def align(rows: list[list[Cell]]) -> list[str]:
+    """Rows of cells as lines with aligned columns; a covered place stays empty."""
+    placed: list[list[tuple[int, Cell]]] = []
+    covered: dict[int, int] = {}  # column: rows still covered from above
     for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max([widths[i], *map(len, cell)])
+        at, line = 0, []
+        below = {c: n - 1 for c, n in covered.items() if n > 1}
+        for cell in row:
+            while at in covered:
+                at += 1
+            line.append((at, cell))
+            if cell.rows > 1:
+                below |= dict.fromkeys(range(at, at + cell.columns), cell.rows - 1)
+            at += cell.columns
+        placed.append(line)
+        covered = below
+    widths: dict[int, int] = {}
+    # Narrow cells set the widths; a wider one then stretches its last column if it must.
+    for at, cell in sorted((c for line in placed for c in line), key=lambda c: c[1].columns):
+        last = at + cell.columns - 1
+        inner = sum(widths.get(c, 0) + 2 for c in range(at, last)) if cell.columns > 1 else 0
+        widths[last] = max([widths.get(last, 0), *(len(text) - inner for text in cell.lines)])
+    starts = [0]
+    for c in range(max(widths, default=0)):
+        starts.append(starts[-1] + widths.get(c, 0) + 2)
     out = []
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = (cell[k] if k < len(cell) else "" for cell in row)
-            out.append("  ".join(c.ljust(w) for c, w in zip(cells, widths)).rstrip())
+    for line in placed:
+        for k in range(max((len(cell.lines) for _, cell in line), default=0)):
+            text = ""
+            for at, cell in line:
+                text = text.ljust(starts[at]) + (cell.lines[k] if k < len(cell.lines) else "")
+            out.append(text.rstrip())
     return out
 
 
+def shown_children(el: Element) -> list[Element | str]:
+    """What an element shows: all it holds, but of closed ``details`` only the summary."""
+    if el.tag != "details" or "open" in el.attrs:
+        return el.children
+    return [c for c in el.children if not isinstance(c, str) and c.tag == "summary"][:1]
+
+
 def render(html: str) -> str:
     """The visible text of a page; empty for an empty page."""
     layouts, tables, lists = [Layout()], [], []
@@ -141,7 +182,7 @@ def render(html: str) -> str:
             drawn = node.tag != "svg" and (drawn or node.tag in DRAWN_TEXT)
             _enter(node, layouts, tables, lists, visible)
             todo.append((False, node, visible, drawn))
-            todo += [(True, c, visible, drawn) for c in reversed(node.children)]
+            todo += [(True, c, visible, drawn) for c in reversed(shown_children(node))]
         else:
             _leave(node, layouts, tables, lists)
     return "\n".join(layouts[0].finish())
@@ -183,7 +224,7 @@ def _leave(el: Element, layouts: list[Layout], tables: list, lists: list) -> Non
         lines = layouts.pop().finish()
         if not tables[-1]:
             tables[-1].append([])
-        tables[-1][-1].append(lines)
+        tables[-1][-1].append(Cell(lines, span_of(el, "colspan", 1000), span_of(el, "rowspan", 65534)))
         return
     if tag == "table":
         layouts[-1].block(align(tables.pop()))

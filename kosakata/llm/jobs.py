@@ -130,7 +130,7 @@ def scan_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials of every document: counts, places, and how many are copied by several sources."""
-    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"), repository="lang")
     known = F.transform("known", lambda s: s.dropFields("secret"))
     owned = F.transform("owned", lambda s: s.dropFields("secret"))
     return found.select(

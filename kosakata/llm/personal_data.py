@@ -67,7 +67,8 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, rank of the kind, stop)`` of the known forms, leftmost and without overlap in each kind."""
     spans = [(a, 0, b) for a, b in _emails(text)] if "@" in text else []
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]  # Python refuses to convert very long numbers
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             spans.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         number = _digits(m[0])

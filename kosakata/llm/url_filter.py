@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kosakata.operators.components import connected_components
+from kosakata.sources.store import materialize
 
 #: What a refresh names after its delay, in quotes or not.
 REFRESH = r"""(?is)\burl\s*=\s*(?:"([^"]*)|'([^']*)|([^"'].*))"""
 
+#: Tags that may name another address, and what is skipped whole on the way to them.
+TAGS = r"(?is)<!--.*?-->|<script\b.*?</script|<(?:link|meta)\s[^>]*>"
+
 
 def url_host(url: Column) -> Column:
     """From after the first ``://`` to the next ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
@@ -75,13 +79,25 @@ def resolved(target: Column, base: Column) -> Column:
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``(from_url, to_url)``: canonical links and immediate redirects that the pages declare."""
-    link = F.regexp_extract(html, r"(?i)<link\s[^>]*\bcanonical\b[^>]*>", 0)
-    refresh = F.regexp_extract(html, r"(?i)<meta\s[^>]*\brefresh\b[^>]*>", 0)
-    found = pages.select(
-        F.col(url).alias("from_url"),
-        F.explode(F.array(_attribute(link, "href"), _first_group(_attribute(refresh, "content"), REFRESH))).alias("target"),
-    ).where(F.length("target") > 0)
+    """``(from_url, to_url)``: canonical links and immediate redirects that the pages declare.
+
+    The first canonical link and the first redirect of a page count; those in comments and
+    scripts are none.
+    """
+    tags = F.filter(F.regexp_extract_all(html, F.lit(TAGS), 0), lambda t: F.rlike(t, F.lit("(?i)^<(link|meta)")))
+    # A projection of its own, so the page is searched once.
+    declared = pages.select(F.col(url).alias("from_url"), tags.alias("tags")).where(F.size("tags") > 0)
+
+    def first(name: str, attribute: str, value: str) -> Column:
+        return F.filter("tags", lambda t: F.rlike(t, F.lit(f"(?i)^<{name}")) & F.array_contains(
+            F.split(F.lower(_attribute(t, attribute)), r"\s+"), value
+        ))
+
+    links = F.transform(F.slice(first("link", "rel", "canonical"), 1, 1), lambda t: _attribute(t, "href"))
+    moves = F.transform(
+        F.slice(first("meta", "http-equiv", "refresh"), 1, 1), lambda t: _first_group(_attribute(t, "content"), REFRESH)
+    )
+    found = declared.select("from_url", F.explode(F.concat(links, moves)).alias("target")).where(F.length("target") > 0)
     return found.select("from_url", resolved(F.col("target"), F.col("from_url")).alias("to_url"))
 
 
@@ -120,7 +136,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     address that is null or has no ``://`` has an empty host and path and no aliases.
     """
     placed = fitting_rules(pages.select(id_col, url), rules, url).withColumn("address", address(F.col(url)))
-    links = page_links(pages, url, html)
+    links = materialize(page_links(pages, url, html))
     if redirects is not None:
         links = links.unionByName(redirects.select("from_url", "to_url"))
     ends = links.select(F.explode(F.array("from_url", "to_url")).alias("url"))

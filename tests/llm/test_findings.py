@@ -37,7 +37,8 @@ def test_luhn():
 def test_known_personal_data_equals_plain_search(spark):
     rng = random.Random(9)
     parts = ["a", "B.c", "@", "@", "x-y", ".", "..", " ", "-", "12", "255.1.", "300", "+6", "(0) ", "4111111111111111", "é", "😀", "00"]
-    texts = [None, "", "a@b.c@d.e", "+1 (555) 010-9999", "1.2.3.4.5.6.7.8", "9" * 20_000, "a" * 20_000 + "@"]
+    texts = [None, "", "a@b.c@d.e", "+1 (555) 010-9999", "1.2.3.4.5.6.7.8", "9" * 20_000, "a" * 20_000 + "@",
+             "1.2.3." + "0" * 4_000 + "7", "1.2.3." + "9" * 4_000]
     texts += ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(400)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id int, text string, known int")
     found = personal_data.find_personal_data(docs).collect()
@@ -46,6 +47,11 @@ def test_known_personal_data_equals_plain_search(spark):
         assert _spans(row, "known") == _plain_personal_data(texts[row.doc_id] or ""), texts[row.doc_id]
 
 
+def test_numbers_too_long_to_convert():
+    assert personal_data.known_spans("1.2.3." + "0" * 5_000) == [(0, 1, 5_006)]
+    assert personal_data.known_spans("1.2.3." + "7" * 5_000) == []
+
+
 def test_contexts_reveal_unseen_identifiers(spark):
     texts = [f"Sila hubungi saya: user{i}@mail.example dengan segera" for i in range(8)]
     texts += ["Sila hubungi saya: rahim77(at)mail-example dengan segera", "harga hanya 12345,- sahaja"]
@@ -100,6 +106,22 @@ def test_mirrored_texts_do_not_make_a_key_an_example(spark):
     assert {r.doc_id for r in found if r.owned} == {1, 2, 3}
 
 
+def test_one_text_copied_by_many_owners_is_an_example(spark):
+    example, mirrored = "Ex4mpleKeyF0rTheManual9", "Zx9kLmN4pQr7StUv2WxYa1"
+    rows = [(i, f"contoh {example}", f"s{i}", "r") for i in range(5)] + [(5, f"pakai {mirrored}", "a", "r"), (6, f"pakai {mirrored}", "b", "r")]
+    # Many repositories of one owner are no copies; several of another owner are.
+    rows += [(10 + i, "kunci Qw8eRtY6uIoP4aSdF2gH", "c", f"r{i}") for i in range(6)]
+    rows += [(20 + i, "kunci Mn7bVcX5zLkJ3hGfD1sA", "d" if i else "c", f"r{i}") for i in range(3)] + [(23, "lain Mn7bVcX5zLkJ3hGfD1sA", "c", "r0")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, repository string")
+    found = secret_scan.find_secrets(docs, repository="repository").collect()
+    assert {r.doc_id for r in found if r.owned} == {5, 6, *range(10, 16)}
+
+
+def test_rows_with_one_id_keep_their_own_spans(spark):
+    docs = spark.createDataFrame([(1, "pakai Zx9kLmN4pQr7StUv2WxYa1", "a"), (1, "tiada apa", "a")], "doc_id int, text string, source string")
+    assert sorted(len(r.owned) for r in secret_scan.find_secrets(docs).collect()) == [0, 1]
+
+
 def test_keys_in_several_languages_of_one_source(spark, scratch):
     live = "Zx9kLmN4pQr7StUv2WxYa1"
     docs = spark.createDataFrame([(1, f"use {live}", "en", "a"), (2, f"mit {live}", "de", "a")], "doc_id int, text string, lang string, source string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from kosakata.llm import html_text, url_filter
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -52,6 +54,43 @@ def test_links_are_resolved_like_a_reader_follows_them(spark):
     assert found == sorted((url, to) for url, _, to in rows)
 
 
+def test_only_declared_links_count(spark):
+    canonical = '<link rel="canonical" href="https://b.test/{}">'.format
+    rows = [
+        ("https://a.test/1", '<link rel="stylesheet" href="https://cdn.net/canonical.css">' + canonical(1), ["https://b.test/1"]),
+        ("https://a.test/2", f"<!-- {canonical(8)} --><script>'{canonical(9)}'</script>", []),
+        ("https://a.test/3", f"<!-- x\n --><LINK REL='alternate Canonical' HREF='https://b.test/3'>{canonical(4)}", ["https://b.test/3"]),
+        ("https://a.test/4", '<meta name="description" content="refresh; url=https://c.net">', []),
+        ("https://a.test/5", "<!--" + "x" * 200_000 + "-->" + canonical(5), ["https://b.test/5"]),
+        ("https://a.test/6", None, []),
+    ]
+    pages = spark.createDataFrame([(u, h) for u, h, _ in rows], "url string, html string")
+    found = sorted(tuple(r) for r in url_filter.page_links(pages).collect())
+    assert found == [(u, to) for u, _, links in rows for to in links]
+
+
+def test_cells_that_cover_several_places():
+    page = """<table><tr><th colspan=2>Nama penuh<th>Umur<tr><td rowspan=2>Siti<td>Aminah<td>7<tr><td>Binti Ali<td>8
+      <tr><td colspan="x">Ali<td rowspan=0>Bin<td>9<tr><td>Abu<td>10</table>"""
+    assert html_text.render(page).split("\n") == [
+        "Nama penuh       Umur", "Siti  Aminah     7", "      Binti Ali  8", "Ali   Bin        9", "Abu              10",
+    ]
+
+
+def test_closed_details_show_their_summary():
+    page = "<details>x<summary>satu</summary><p>y</p></details><details open><summary>dua</summary><p>tiga</p></details><details>z</details>"
+    assert html_text.render(page).split() == ["satu", "dua", "tiga"]
+
+
+def test_deep_pages_take_time_in_proportion():
+    def seconds(depth):
+        start = time.process_time()
+        assert html_text.render("<div>" * depth + "dalam" + "</div>" * depth) == "dalam"
+        return time.process_time() - start
+
+    assert seconds(40_000) < 20 * max(seconds(4_000), 0.02)
+
+
 def test_styles_and_drawings():
     page = """<div style="backface-visibility: hidden">satu</div><div style="visibility:hidden">x<b style="visibility: visible">dua</b>
       <ul><li>y</ul><img alt=z></div><div style="visibility:hidden; display:none">x<b style="visibility:visible">y</b></div>
