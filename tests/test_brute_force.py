@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from kosakata.jobs import lexicon, sentences
 from kosakata.jobs.dataset import DataSet
@@ -112,8 +114,7 @@ def test_word_senses_equal_direct_overlap(spark, ds):
     assert got == expected
 
 
-def test_components_equal_union_find(spark, ds):
-    pairs = graph.synonym_network(graph.relation_edges(ds.lexicon_relations), ds.lexicon_words).collect()
+def union_find(pairs):
     parent = {}
 
     def find(x):
@@ -123,13 +124,28 @@ def test_components_equal_union_find(spark, ds):
             x = parent[x]
         return x
 
-    for r in pairs:
-        a, b = find(r.word_a), find(r.word_b)
+    for a, b in pairs:
+        a, b = find(a), find(b)
         if a != b:
             parent[max(a, b)] = min(a, b)
     groups = defaultdict(list)
     for n in list(parent):
         groups[find(n)].append(n)
-    expected = {n: min(g) for g in groups.values() for n in g}
+    return {n: min(g) for g in groups.values() for n in g}
+
+
+def test_components_equal_union_find(spark, ds):
+    pairs = graph.synonym_network(graph.relation_edges(ds.lexicon_relations), ds.lexicon_words).collect()
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(pairs)).collect()}
-    assert got == expected
+    assert got == union_find((r.word_a, r.word_b) for r in pairs)
+
+
+def test_a_hub_is_not_gathered_in_one_task(spark):
+    rng = random.Random(8)
+    pairs = [(5000, n) for n in range(10_000, 16_000)] + [(rng.randrange(5000), rng.randrange(5000)) for _ in range(2500)] + [(7, 12_000)]
+    edges = spark.createDataFrame(pairs, "a bigint, b bigint")
+    assert {r.node: r.component for r in components.connected_components(edges, "a", "b").collect()} == union_find(pairs)
+    both = edges.selectExpr("a as x", "b as y").union(edges.selectExpr("b", "a")).where("x <> y").repartition(8).persist()
+    joined = components._with_least(both, both.count())
+    held = joined.where("x = 5000").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 6000 and len(held) == 8
