@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kosakata.functions.text import word_sentiment_label as label_of
 from kosakata.jobs.dataset import DEFAULT_CUTOFF, DataSet
-from kosakata.operators import components, enrich, graph, quality, reports, vocabulary
+from kosakata.operators import components, enrich, graph, quality, reports, usage, vocabulary
 from kosakata.plans.refresh import refresh_delta
 from kosakata.sources import reports as report_store
 from kosakata.sources.store import BatchTable
@@ -29,6 +29,12 @@ def semantic_relations(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.semantic_relations(ds.lexicon_words, ds.table("wordnet_senses"), ds.table("wordnet_links"))
 
 
+def broader_words(spark: SparkSession, folder: str) -> DataFrame:
+    """All terms above each lexicon word in the wordnet, near and far."""
+    ds = DataSet(spark, folder)
+    return usage.broader_words(ds.lexicon_words, ds.table("wordnet_senses"), ds.table("wordnet_links"))
+
+
 def top_relations_per_word(spark: SparkSession, folder: str) -> DataFrame:
     ds = DataSet(spark, folder)
     rel = enrich.semantic_relations(ds.lexicon_words, ds.table("wordnet_senses"), ds.table("wordnet_links"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosakata.jobs.dataset import DEFAULT_CUTOFF, DataSet
-from kosakata.operators import enrich, evaluate, graph, inference, monitoring, reports, sentences, vocabulary
+from kosakata.operators import enrich, evaluate, graph, inference, monitoring, reports, sentences, usage, vocabulary
 from kosakata.plans import lexicon as lexicon_plan
 from kosakata.plans.refresh import LexiconState, Models, refresh_delta
 from kosakata.sources import csvio
@@ -78,6 +78,14 @@ def build_lexicon(spark: SparkSession, folder: str, rater: Callable) -> DataFram
     return lexicon_plan.store_lexicon(lexicon, run_folder(spark, "lexicon"))
 
 
+def word_sentiment_consistency(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
+    """Whether each word's sentiment is that of the sentences that use it."""
+    ds = DataSet(spark, folder)
+    matched = materialize(sentences.match_sentences(sentences.split_sentences(ds.records), ds.lexicon_words))
+    lexicon = lexicon_plan.build_lexicon(ds.vocabulary, ds.sources, rater)
+    return usage.word_sentiment_consistency(matched, sentences.sentence_polarity(matched, ds.table("valence_lexicon")), lexicon)
+
+
 def write_lexicon_csv(spark: SparkSession, folder: str, rater: Callable) -> DataFrame:
     """The lexicon CSV's cells as written (empty cells as '')."""
     stored = build_lexicon(spark, folder, rater)

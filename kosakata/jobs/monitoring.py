@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kosakata.jobs.dataset import DataSet
-from kosakata.operators import monitoring, sentences
+from kosakata.operators import monitoring, quality, sentences, usage
 from kosakata.sources.messages import parse_search_events
 from kosakata.sources.store import materialize
 from kosakata.workspace import run_folder
 
 
+def _current_articles(ds: DataSet) -> DataFrame:
+    """The latest published version of each article."""
+    return materialize(monitoring.current_versions(ds.records, "published_at", "doc_id"))
+
+
 def article_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Sentiment of each article in its latest published version."""
     ds = DataSet(spark, folder)
-    current = materialize(monitoring.current_versions(ds.records, "published_at", "doc_id"))
+    current = _current_articles(ds)
     matched = materialize(sentences.match_sentences(sentences.split_sentences(current), ds.lexicon_words))
     return monitoring.article_sentiment(current, sentences.sentence_polarity(matched, ds.table("valence_lexicon")))
 
@@ -58,3 +63,23 @@ def lexicon_refresh_report(spark: SparkSession, folder: str) -> DataFrame:
     report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
     stored = spark.read.schema(report.schema).parquet(path)
     return stored.select(report.columns)
+
+
+def usage_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The three latest example sentences of each lexicon word, with their source."""
+    ds = DataSet(spark, folder)
+    current = _current_articles(ds)
+    return usage.usage_examples(materialize(sentences.split_sentences(current)), current, ds.lexicon_words)
+
+
+def multiword_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed two-word terms of the articles: candidates for lexicon entries of their own."""
+    ds = DataSet(spark, folder)
+    return usage.multiword_terms(sentences.split_sentences(_current_articles(ds)), ds.vocabulary)
+
+
+def search_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The lexicon word that each misspelt, unanswered search probably meant."""
+    ds = DataSet(spark, folder)
+    frequency = materialize(quality.token_frequency(ds.token_records))
+    return usage.search_suggestions(unmet_searches(spark, folder), ds.lexicon_words, frequency)
