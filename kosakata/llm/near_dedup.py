@@ -4,8 +4,10 @@ A text's set of word shingles is sketched as in Dahlgaard, Knudsen and Thorup, "
 Similarity Sketching" (FOCS 2017): the set is thrown into bins round after round, and
 a last series of rounds visits the bins in turn, so every coordinate is filled and the
 estimate of similarity keeps its concentration bounds. Texts that agree in a band of
-coordinates become one candidate group. Inside a group all full sets are compared, in
-blocks of bounded size, and only links that join further texts are passed on.
+coordinates become one candidate group. Inside a group full sets are compared in blocks
+of bounded size, and only links that join further texts are passed on. A group of more
+than one block is first split by its rare shingles, and then only texts that are not yet
+joined are compared across blocks.
 """
 
 from __future__ import annotations
@@ -151,28 +153,98 @@ def _link_block(percent: int, words: int):
     return link
 
 
-def _verified_links(docs: DataFrame, groups: DataFrame, id_col: str, text: str, words: int, percent: int) -> DataFrame:
-    """Edges between texts whose full sets are similar enough, a spanning forest of each block."""
-    ship_package()
-    members = docs.select(F.col(id_col).cast("bigint").alias("node"), F.col(text).cast("binary").alias("words")).join(groups, "node")
-    members = materialize(members.dropDuplicates(["node"]))
-    sizes = members.groupBy("component").agg(
-        F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.octet_length("words")) / BLOCK_BYTES).alias("blocks")
+def _closer_groups(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(node, component)``: texts of a group that share one of their rarest shingles.
+
+    Of two sets that are alike enough, each holds a shared shingle among its first
+    ``n - ceil(n * percent / 100) + 1``, in any order that both follow. In the order used,
+    the rarest of the group come first, so pages that only share a template part here.
+    """
+
+    def make():
+        return lambda found: [pa.array([shingles(t, words).view(np.int64) for t in found], pa.list_(pa.int64()))]
+
+    split = map_texts(texts, "shingles array<bigint>", make, "words", ["node", "component"])
+    each = materialize(
+        split.select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+        .select("node", "n", F.xxhash64("component", "shingle").alias("band"))
     )
-    blocks = F.ceil("blocks").cast("int")
-    placed = members.join(sizes.select("component", blocks.alias("blocks")), "component").withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    shared = each.groupBy("band").agg(F.count("*").alias("times")).where("times > 1")
+    ranked = each.join(shared, "band").groupBy("node").agg(
+        F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("times", "band"))).alias("bands")
     )
-    # Every two blocks of a group meet once; a group of one block meets itself.
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
+    # Shingles of one text alone come first and leave so many places fewer to the shared ones.
+    places = F.expr(f"greatest(0, size(bands) + 1 - (n * {percent}L + 99) div 100)").cast("int")
+    return _candidate_groups(materialize(ranked.select(F.col("node").alias("rep"), F.slice("bands.band", 1, places).alias("bands"))))
+
+
+def _blocks(by: str = "true"):
+    """The blocks that the texts for which ``by`` holds need."""
+    texts, size = F.count_if(F.expr(by)), F.sum(F.when(F.expr(by), F.octet_length("words")).otherwise(0))
+    return F.ceil(F.greatest(texts / BLOCK_TEXTS, size / BLOCK_BYTES)).cast("int")
+
+
+def _block_of(blocks: str):
+    return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("component").agg(F.min("node").alias("first"), F.greatest(_blocks(), F.lit(1)).alias("blocks"))
+    return members.join(sizes, "component")
+
+
+def _meet(met: DataFrame, words: int, percent: int) -> DataFrame:
+    # One key for each meeting: grouped by the component too, all its blocks would stay in one task.
+    keyed = met.select(F.explode("meetings").alias("at"), "component", F.col("node").alias("rep"), "words")
+    keyed = keyed.select(F.concat_ws(":", "component", "at").alias("meeting"), "rep", "words")
+    return keyed.groupBy("meeting").applyInArrow(_link_block(percent, words), "a bigint, b bigint")
+
+
+def _large_group_links(large: DataFrame, words: int, percent: int) -> DataFrame:
+    """Edges inside groups of many blocks, without comparing all blocks with each other.
+
+    Each block is compared in itself and with the group's first text, which joins most
+    texts of a group of near copies. Two texts that are joined by then need no further
+    comparison, so only those outside the largest joined part meet all other blocks.
+    """
+    closer = _closer_groups(large, words, percent)
+    placed = materialize(_in_blocks(large.select("node", "words").join(closer, "node")))
+    # The first text visits every block.
+    visits = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
+        F.array(_block_of("blocks"))
     )
-    met = placed.select("component", F.col("node").alias("rep"), "words", "block", F.explode(others).alias("other")).select(
-        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "rep", "words"
+    links = materialize(_meet(placed.withColumn("meetings", visits.cast("array<string>")), words, percent))
+    joined = connected_components(links, "a", "b").withColumnRenamed("component", "part")
+    parts = placed.where("blocks > 1").join(joined, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    largest = parts.groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component").agg(
+        F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")
+    ).where("parts > 1")
+    apart = materialize(parts.join(largest, "component").select("component", "node", "words", (F.col("part") == F.col("main")).alias("in_main")))
+    sizes = apart.groupBy("component").agg(
+        F.greatest(_blocks("in_main"), F.lit(1)).alias("main_blocks"), F.greatest(_blocks("not in_main"), F.lit(1)).alias("rest_blocks")
     )
-    # One key for each meeting: grouped by the component too, all its blocks would stay in one task.
-    met = met.select(F.concat_ws(":", "component", "i", "j").alias("meeting"), "rep", "words")
-    return met.groupBy("meeting").applyInArrow(_link_block(percent, words), "a bigint, b bigint")
+    # "r m": block r of the rest meets block m of the main part; "r-s": two blocks of the rest meet.
+    own, main, rest = (F.col(c) for c in ("own", "main_blocks", "rest_blocks"))
+    with_rest = F.transform(F.sequence(F.lit(0), rest - 1), lambda r: F.concat_ws(" ", r, own))
+    with_main = F.transform(F.sequence(F.lit(0), main - 1), lambda m: F.concat_ws(" ", own, m))
+    among_rest = F.transform(
+        F.array_remove(F.sequence(F.lit(0), rest - 1), own), lambda s: F.concat_ws("-", F.least(s, own), F.greatest(s, own))
+    )
+    met = apart.join(sizes, "component").withColumn(
+        "own", F.when(F.col("in_main"), _block_of("main_blocks")).otherwise(_block_of("rest_blocks"))
+    )
+    met = met.withColumn("meetings", F.when(F.col("in_main"), with_rest).otherwise(F.concat(with_main, among_rest)))
+    return links.unionByName(_meet(met, words, percent))
+
+
+def _verified_links(docs: DataFrame, groups: DataFrame, id_col: str, text: str, words: int, percent: int) -> DataFrame:
+    """Edges between texts whose full sets are similar enough; they join what all such pairs would join."""
+    ship_package()
+    members = docs.select(F.col(id_col).cast("bigint").alias("node"), F.col(text).cast("binary").alias("words")).join(groups, "node")
+    placed = _in_blocks(materialize(members.dropDuplicates(["node"])))
+    links = _meet(placed.where("blocks = 1").withColumn("meetings", F.array(F.lit("0"))), words, percent)
+    large = materialize(placed.where("blocks > 1").select("component", "node", "words"))
+    return links if large.isEmpty() else links.unionByName(_large_group_links(large, words, percent))
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,

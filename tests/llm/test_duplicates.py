@@ -74,7 +74,7 @@ def test_sketch_estimates_similarity():
         assert abs(likeness - (size // 2) / (2 * size - size // 2)) < 0.12
 
 
-@pytest.mark.parametrize("block_texts", [500, 8])
+@pytest.mark.parametrize("block_texts", [500, 8, 2])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, block_texts):
     monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", block_texts)
     rng = random.Random(5)
@@ -116,3 +116,21 @@ def test_near_duplicates_of_odd_tables(spark):
     left = near_dedup.drop_near_duplicates(docs)
     assert left.columns == docs.columns and sorted(r.doc_id or 0 for r in left.collect()) == [0, 2, 2]
     assert near_dedup.find_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_pages_of_one_template_are_not_all_compared(spark):
+    rng = random.Random(8)
+    template = [f"menu{i}" for i in range(60)]
+    pages = [template + [f"kata{rng.randrange(10**6)}" for _ in range(50)] for _ in range(1000)]
+    pages[700] = pages[20][:-1] + ["lain"]
+    texts = spark.createDataFrame([(i, 0, " ".join(p)) for i, p in enumerate(pages)], "node bigint, component bigint, words string")
+    closer = near_dedup._closer_groups(texts, words=5, percent=80)
+    assert sorted((r.node, r.component) for r in closer.collect()) == [(20, 20), (700, 20)]
+
+
+def test_chain_of_near_copies_across_blocks(spark, monkeypatch):
+    # Each text differs a little from the one before, so the ends are joined only through all others.
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 5)
+    words = [f"kata{i}" for i in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(words[6 * i : 6 * i + 100])) for i in range(40)], "doc_id bigint, text string")
+    assert {r.component_id for r in near_dedup.find_near_duplicates(docs).collect()} == {0}
