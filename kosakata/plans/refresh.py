@@ -99,8 +99,11 @@ class LexiconState:
     def annotate_missing(self, batch_id: int) -> DataFrame:
         """Annotate vocabulary words with no stored sentiment or POS; store them as ``batch_id``.
 
-        Returns every vocabulary word with its annotation and ``annotated_now``.
+        Returns every vocabulary word with its annotation and ``annotated_now``. A batch
+        that was merged takes no further annotations and is refused.
         """
+        if self.annotations.is_merged(batch_id):
+            raise ValueError(f"batch {batch_id} of the annotations was merged; annotate under a later batch")
         stored = self.annotations.before(batch_id)
         latest = stored.groupBy("word").agg(
             F.max_by(F.struct("sentiment", "pos", "word_sense"), "batch_id").alias("a")

@@ -73,6 +73,11 @@ class BatchTable:
         """Rows of batches earlier than ``batch_id``; the partition filter prunes folders."""
         return self.read().where(F.col(self.batch_col) < batch_id)
 
+    def is_merged(self, batch_id: int) -> bool:
+        """Whether ``batch_id`` lies in the merged piece, which takes no further rows."""
+        merged = self._stored(f"{self.path}_merged")
+        return merged is not None and not merged.where(F.col(self.batch_col) >= batch_id).isEmpty()
+
     def write_batch(self, rows: DataFrame, batch_id: int, stage: bool = True) -> None:
         """Store ``rows`` as batch ``batch_id``, replacing only that partition.
 
@@ -80,8 +85,7 @@ class BatchTable:
         lineage stays short; ``stage=False`` is for rows that read nothing of it. A
         batch that was merged before is complete, so a replay of it is left out.
         """
-        merged = self._stored(f"{self.path}_merged")
-        if merged is not None and not merged.where(F.col(self.batch_col) >= batch_id).isEmpty():
+        if self.is_merged(batch_id):
             return
         rows = rows.withColumn(self.batch_col, F.lit(batch_id).cast("bigint")).select(*[f.name for f in self.schema.fields])
         if stage:

@@ -54,6 +54,8 @@ def test_replayed_refresh_changes_nothing(spark, ds, scratch, models):
     assert snapshot(compact.compact(f"{scratch}/again")) == first
     # A merged batch is not applied again; a new one is stored beside the merged ones.
     assert compact.apply_batch(delta, 1) == added and snapshot(compact) == first
+    with pytest.raises(ValueError, match="merged"):
+        compact.annotate_missing(1)
     assert compact.apply_batch(delta, 2) == 0 and snapshot(compact)["vocabulary"] == first["vocabulary"]
     assert set(first["related"]) == {(e[2], e[3]) for e in first["edges"]}
     words = {r[0] for r in first["vocabulary"]}
