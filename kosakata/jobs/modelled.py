@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosakata.jobs.dataset import DEFAULT_CUTOFF, DataSet
+from kosakata.jobs.sentences import first_matched
 from kosakata.operators import enrich, evaluate, graph, inference, monitoring, reports, sentences, usage, vocabulary
 from kosakata.plans import lexicon as lexicon_plan
 from kosakata.plans.refresh import LexiconState, Models, refresh_delta
@@ -212,8 +213,7 @@ def pos_accuracy_evaluation(spark: SparkSession, folder: str, tagger: Callable)
 
 def summarize_sentences(spark: SparkSession, folder: str, summarizer: Callable, n: int = 40) -> DataFrame:
     ds = DataSet(spark, folder)
-    matched = sentences.match_sentences(sentences.split_sentences(ds.records), ds.lexicon_words)
-    sample = materialize(evaluate.first_n(matched, [F.col("doc_id"), F.col("sentence_no")], n))
+    sample = first_matched(ds, n)
     summaries = inference.summarize_texts(sample, "sentence", summarizer)
     return sample.join(summaries, "sentence", "left").select("rank", "sentence", "summary")
 

@@ -21,6 +21,11 @@ def _matched(ds: DataSet) -> DataFrame:
     return sentences.match_sentences(sentences.split_sentences(ds.records), ds.lexicon_words)
 
 
+def first_matched(ds: DataSet, n: int) -> DataFrame:
+    """The first ``n`` matched sentences of the article topic, ranked."""
+    return sentences.first_matched(ds.records, ds.table("article_messages").select("msg_offset"), ds.lexicon_words, n)
+
+
 def match_sentences(spark: SparkSession, folder: str) -> DataFrame:
     return _matched(DataSet(spark, folder))
 
@@ -34,7 +39,9 @@ def sentence_sentiment_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Matched sentences with polarity, also written as the seven-column results CSV."""
     ds = DataSet(spark, folder)
     matched = materialize(_matched(ds))
-    results = matched.join(sentences.sentence_polarity(matched, ds.table("valence_lexicon")), ["doc_id", "sentence_no"])
+    results = materialize(
+        matched.join(sentences.sentence_polarity(matched, ds.table("valence_lexicon")), ["doc_id", "sentence_no"])
+    )
     csvio.write_sentence_results(results, run_folder(spark, "sentence_results") + "/sentences_csv")
     return results.select(
         "doc_id", "sentence_no", "sentence", "matched_word", "positive_score", "neutral_score",
@@ -43,8 +50,7 @@ def sentence_sentiment_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_eval_sample(spark: SparkSession, folder: str, n: int = 40) -> DataFrame:
-    top = evaluate.first_n(_matched(DataSet(spark, folder)), [F.col("doc_id"), F.col("sentence_no")], n)
-    return top.select("rank", "doc_id", "sentence_no", "sentence")
+    return first_matched(DataSet(spark, folder), n).select("rank", "doc_id", "sentence_no", "sentence")
 
 
 def pos_eval_sample(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:

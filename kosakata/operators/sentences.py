@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kosakata.functions import text as tx
+from kosakata.operators.evaluate import first_n
+from kosakata.sources.store import materialize
+
+FIRST_IDS = 1000
 
 
 def split_sentences(records: DataFrame) -> DataFrame:
@@ -60,6 +64,25 @@ def match_sentences(sentences: DataFrame, words: DataFrame) -> DataFrame:
     return sentences.join(best, ["doc_id", "sentence_no"]).select("doc_id", "sentence_no", "sentence", F.col("o.word").alias("matched_word"))
 
 
+def first_matched(records: DataFrame, doc_ids: DataFrame, words: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` matched sentences in document order, ranked from 1.
+
+    Records are matched from the smallest id on, over a range of ids that grows tenfold
+    until it holds ``n`` such sentences or all records. ``doc_ids`` holds the ids in one
+    column; its bounds are read without the texts.
+    """
+    low, high = doc_ids.agg(*(f(doc_ids.columns[0]) for f in (F.min, F.max))).first()
+    span = FIRST_IDS
+    while True:
+        is_all = low is None or low + span > high
+        part = records if is_all else records.where(F.col("doc_id") < low + span)
+        matched = match_sentences(split_sentences(part), words)
+        top = materialize(first_n(matched, [F.col("doc_id"), F.col("sentence_no")], n))
+        if is_all or top.count() == n:
+            return top
+        span *= 10
+
+
 def sentence_polarity(matched: DataFrame, valence: DataFrame) -> DataFrame:
     """Positive, neutral, negative and compound scores and a category per sentence.
 

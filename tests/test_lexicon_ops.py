@@ -156,3 +156,18 @@ def test_word_senses_ties_go_to_largest_id(spark):
                                     ("03-n", "gol", "eng", "gol")],
                                    "synset_id string, lemma string, lang string, gloss string")
     assert enrich.word_senses(words, senses).first().word_sense == "02-n"
+
+
+def test_first_matched_sentences_without_the_whole_corpus(spark, monkeypatch):
+    monkeypatch.setattr(sentences, "FIRST_IDS", 10)
+    split, seen = sentences.split_sentences, []
+    monkeypatch.setattr(sentences, "split_sentences", lambda part: seen.append(part.count()) or split(part))
+    records = spark.range(500, 5500).select(
+        F.col("id").alias("doc_id"), F.expr("if(id % 7 = 0, 'Satu gol. Dua gol.', 'Tiada apa.')").alias("content")
+    )
+    words = spark.createDataFrame([("gol", 1, 1)], "word string, first_doc bigint, first_pos int")
+    few = sentences.first_matched(records, records.select("doc_id"), words, 5).orderBy("rank").collect()
+    assert [(r.rank, r.doc_id, r.sentence_no) for r in few] == [(1, 504, 1), (2, 504, 2), (3, 511, 1), (4, 511, 2), (5, 518, 1)]
+    assert seen == [10, 100]
+    assert sentences.first_matched(records, records.select("doc_id"), words, 9999).count() == 2 * 714
+    assert sentences.first_matched(records.limit(0), records.limit(0).select("doc_id"), words, 5).count() == 0
