@@ -57,9 +57,9 @@ class DataSet:
     def english(self) -> WordList:
         return WordList.from_table(self.table("word_lists"), "english")
 
-    def arrays_of(self, records: DataFrame) -> DataFrame:
-        """Token arrays of any set of article records, with this data set's word lists."""
-        return tokens.token_arrays(records, self.stopwords, self.english)
+    def arrays_of(self, records: DataFrame, *keep: str) -> DataFrame:
+        """Token arrays of any set of article records, with this data set's word lists and the columns ``keep``."""
+        return tokens.token_arrays(records, self.stopwords, self.english, keep)
 
     @cached_property
     def arrays(self) -> DataFrame:

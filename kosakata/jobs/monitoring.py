@@ -34,8 +34,7 @@ def unmet_searches(spark: SparkSession, folder: str) -> DataFrame:
 def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each month's article text consists of lexicon words."""
     ds = DataSet(spark, folder)
-    dated = ds.token_records.join(ds.records.select("doc_id", "published_at"), "doc_id")
-    return monitoring.lexicon_coverage(dated, ds.lexicon_words)
+    return monitoring.lexicon_coverage(ds.arrays_of(ds.records, "published_at"), ds.lexicon_words)
 
 
 def trending_searches(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +58,8 @@ def lexicon_refresh_report(spark: SparkSession, folder: str) -> DataFrame:
     """Articles taken and words added by each monthly refresh, stored with one partition per batch."""
     ds = DataSet(spark, folder)
     path = run_folder(spark, "refresh_report") + "/report"
-    report = monitoring.refresh_report(ds.records, ds.arrays)
+    read = materialize(ds.arrays_of(ds.records, "url", "published_at").select("url", "published_at", "final_tokens"))
+    report = monitoring.refresh_report(read)
     report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
     stored = spark.read.schema(report.schema).parquet(path)
     return stored.select(report.columns)

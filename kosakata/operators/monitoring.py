@@ -167,17 +167,18 @@ def refresh_batches(records: DataFrame) -> DataFrame:
     return dated.join(first, ["url", "month"]).join(months, "month").select(*records.columns, "batch_id")
 
 
-def refresh_report(records: DataFrame, arrays: DataFrame) -> DataFrame:
+def refresh_report(articles: DataFrame) -> DataFrame:
     """One row per monthly refresh batch: articles taken, words added and the vocabulary's size.
 
     A batch takes the records of URLs that no earlier month has, and adds the words
     that no earlier batch added; so each URL and each word counts in its first month.
+    ``articles`` has ``url``, ``published_at`` and the array ``final_tokens``.
     """
     month = F.trunc(tx.utc_date("published_at"), "month")
-    dated = records.select("doc_id", "url", month.alias("batch_start"))
+    dated = articles.select("url", month.alias("batch_start"), "final_tokens")
     first = dated.groupBy("url").agg(F.min("batch_start").alias("batch_start"))
     taken = dated.join(first, ["url", "batch_start"])
-    words = taken.join(arrays.select("doc_id", "final_tokens"), "doc_id").select("batch_start", F.explode("final_tokens").alias("word"))
+    words = taken.select("batch_start", F.explode("final_tokens").alias("word"))
     added = words.groupBy("word").agg(F.min("batch_start").alias("batch_start"))
     zero = F.lit(0).cast("bigint")
     counts = (

@@ -62,7 +62,7 @@ def assemble_records(records: DataFrame) -> DataFrame:
     )
 
 
-def token_arrays(records: DataFrame, stopwords: WordList, english: WordList) -> DataFrame:
+def token_arrays(records: DataFrame, stopwords: WordList, english: WordList, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every article record with ``has_lines``, ``combined_text`` and the five token arrays.
 
     * ``tokens``: the cleaned text split on white space, in order.
@@ -72,9 +72,10 @@ def token_arrays(records: DataFrame, stopwords: WordList, english: WordList) ->
     * ``final_tokens``: deduplicated tokens on neither list.
 
     Records whose cleaning leaves no line get ``has_lines = false`` and empty arrays.
+    ``keep`` names further columns of the records to carry.
     """
     base = clean_lines(records).select(
-        "doc_id",
+        "doc_id", *keep,
         (F.size("cleaned") > 0).alias("has_lines"),
         F.array_join("cleaned", " ").alias("combined_text"),
     )
@@ -91,15 +92,15 @@ def token_arrays(records: DataFrame, stopwords: WordList, english: WordList) ->
             return member(t, eng_inline)
 
         return base.select(
-            "doc_id", "has_lines", "combined_text", "tokens", "deduplicated_tokens",
+            "doc_id", *keep, "has_lines", "combined_text", "tokens", "deduplicated_tokens",
             F.filter("deduplicated_tokens", is_stop).alias("stop_tokens"),
             F.filter("tokens", lambda t: ~is_stop(t)).alias("minus_tokens"),
             F.filter("deduplicated_tokens", lambda t: ~is_stop(t) & ~is_eng(t)).alias("final_tokens"),
         )
-    return _token_arrays_by_join(base, stopwords, english)
+    return _token_arrays_by_join(base, stopwords, english, keep)
 
 
-def _token_arrays_by_join(base: DataFrame, stopwords: WordList, english: WordList) -> DataFrame:
+def _token_arrays_by_join(base: DataFrame, stopwords: WordList, english: WordList, keep: tuple[str, ...]) -> DataFrame:
     # Large word lists: flag each distinct token of a record by joins, then
     # gather the flagged tokens back per record in first-seen order.
     flagged = (
@@ -117,7 +118,7 @@ def _token_arrays_by_join(base: DataFrame, stopwords: WordList, english: WordLis
         F.coalesce(F.transform("e", lambda x: x["token"]), F.array().cast("array<string>")).alias("_eng"),
     )
     return joined.select(
-        "doc_id", "has_lines", "combined_text", "tokens", "deduplicated_tokens", "stop_tokens",
+        "doc_id", *keep, "has_lines", "combined_text", "tokens", "deduplicated_tokens", "stop_tokens",
         F.filter("tokens", lambda t: ~F.array_contains("stop_tokens", t)).alias("minus_tokens"),
         F.filter(
             "deduplicated_tokens", lambda t: ~F.array_contains("stop_tokens", t) & ~F.array_contains("_eng", t)

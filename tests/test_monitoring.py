@@ -78,11 +78,10 @@ def test_word_sense_consistency(spark):
 
 
 def test_refresh_report(spark):
-    records = spark.createDataFrame(
-        [(1, datetime(2024, 1, 5), "u"), (2, datetime(2024, 2, 5), "u"), (3, datetime(2024, 3, 5), "v"), (4, datetime(2024, 3, 6), "w")],
-        "doc_id bigint, published_at timestamp, url string")
-    arrays = spark.createDataFrame([(1, ["a", "b"]), (2, ["c"]), (3, ["b", "d"]), (4, [])], "doc_id bigint, final_tokens array<string>")
-    assert rows(monitoring.refresh_report(records, arrays)) == [
+    articles = spark.createDataFrame(
+        [(datetime(2024, 1, 5), "u", ["a", "b"]), (datetime(2024, 2, 5), "u", ["c"]), (datetime(2024, 3, 5), "v", ["b", "d"]),
+         (datetime(2024, 3, 6), "w", [])], "published_at timestamp, url string, final_tokens array<string>")
+    assert rows(monitoring.refresh_report(articles)) == [
         (0, date(2024, 1, 1), 1, 2, 2), (1, date(2024, 2, 1), 0, 0, 2), (2, date(2024, 3, 1), 2, 1, 3)]
 
 

@@ -79,10 +79,10 @@ def test_join_fallback_equals_inline_lists(spark):
     recs = spark.createDataFrame([(1, "u", "T", "bola dan goal bola dan gol"), (2, "v", None, "gol dan x")],
                                  "doc_id bigint, url string, title string, content string")
     stop, eng = lists(spark, ["dan", "x"], ["goal", "dan"])
-    inline = {r.doc_id: r.asDict() for r in tokens.token_arrays(recs, stop, eng).collect()}
+    inline = {r.doc_id: r.asDict() for r in tokens.token_arrays(recs, stop, eng, ("url",)).collect()}
     big_stop, big_eng = WordList(stop.words, limit=0), WordList(eng.words, limit=0)
-    joined = {r.doc_id: r.asDict() for r in tokens.token_arrays(recs, big_stop, big_eng).collect()}
-    assert inline == joined
+    joined = {r.doc_id: r.asDict() for r in tokens.token_arrays(recs, big_stop, big_eng, ("url",)).collect()}
+    assert inline == joined and joined[1]["url"] == "u"
 
 
 def test_fill_missing_and_missing_count(spark):
