@@ -13,23 +13,26 @@ common enough to be bounded in number are sent to the tasks, the others are join
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kosakata.functions.shipping import ship_package
-from kosakata.llm.texts import map_texts
+from kosakata.llm.texts import map_texts, slices
 from kosakata.sources.store import materialize
 
 DEPTH = 5
 DIVERGENCE = 20.0  # least gain of a context in nats over all its occurrences
 COMMON_SHARE = 2e-6
 COMMON_GRAMS = 1e-7
-HELD_AT_ONCE = 1 << 21
+#: Bytes of text whose grams or words are counted at once, and different grams held in a task.
+GRAMS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 23
+GRAMS_HELD = 1 << 20
 SCORED_AT_ONCE = 1 << 20
 #: Ends a text, among characters as among words; no word holds a line break.
 END = b"\n"
@@ -47,96 +50,122 @@ def characters(text: bytes) -> np.ndarray:
     return np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
 
 
-def symbols(text: bytes) -> np.ndarray:
-    """Characters of the text: A-Z lower-cased, words parted by one space, then the end."""
-    return characters(END * DEPTH + b" ".join(text.lower().split()) + END)
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, A-Z lower-cased; a text without any has an empty one."""
+    # Read as they are: the functions below look at ASCII only, so bytes that are no UTF-8 do no harm.
+    plain = pc.fill_null(texts.cast(pa.binary()), b"").view(pa.string())
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(plain)))
+
+
+def symbols(words: pa.ListArray) -> np.ndarray:
+    """Characters of all texts: DEPTH ends, the words parted by one space, then the end."""
+    framed = pc.binary_join_element_wise((END * DEPTH).decode(), pc.binary_join(words, " "), END.decode(), "")
+    return characters(b"".join(framed.cast(pa.binary()).to_pylist()))
+
+
+def _text_starts(s: np.ndarray) -> np.ndarray:
+    """Where each text starts; line breaks stand only around the texts."""
+    return np.flatnonzero(s == END[0])[:: DEPTH + 1]
 
 
 def _numbered(ranks: np.ndarray, width: int) -> np.ndarray:
     """The gram that ends at each place from DEPTH on, as one number to the base ``width``."""
-    code = np.zeros(len(ranks) - DEPTH, np.int64)
-    for k in range(DEPTH + 1):
-        code *= width
-        code += ranks[k : len(ranks) - DEPTH + k]
-    return code
+    half = np.zeros(len(ranks) - HALF + 1, np.int64)
+    for k in range(HALF):
+        half *= width
+        half += ranks[k : len(ranks) - HALF + 1 + k]
+    return half[:-HALF] * width**HALF + half[HALF:]
 
 
-def _halves(codes: np.ndarray, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _halves(codes: np.ndarray, alphabet: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """``old`` and ``new`` of numbered grams."""
     halves = [np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64)]
     for k in range(DEPTH + 1):
-        codes, rank = np.divmod(codes, len(alphabet))
+        codes, rank = np.divmod(codes, width)
         halves[k < HALF] |= alphabet[rank] << BITS * (k % HALF)
     return halves[0], halves[1]
 
 
-def _grams(s: np.ndarray, counted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``old``, ``new`` and count of the grams that end where ``counted`` holds."""
-    seen = np.zeros(CHARACTERS, bool)
-    seen[s] = True
-    alphabet = np.flatnonzero(seen)
-    if len(alphabet) > WIDEST:
-        half = len(s) // 2
-        yield from _grams(s[: half + DEPTH], counted[: half + DEPTH])
-        yield from _grams(s[half:], counted[half:])
-        return
-    ranks = np.zeros(CHARACTERS, np.int64)
-    ranks[alphabet] = np.arange(len(alphabet))
-    codes, times = np.unique(_numbered(ranks[s], len(alphabet))[counted[DEPTH:]], return_counts=True)
-    yield *_halves(codes, alphabet), times
-
+class GramCounts:
+    """Counts of grams, summed over many texts before they leave the task.
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Grams of ``(text, training)`` rows with their counts in all texts and in those for training."""
-    held: dict[bool, list[np.ndarray]] = {False: [], True: []}
-    sizes = {False: 0, True: 0}
-
-    def rows(training: bool) -> Iterator[pa.RecordBatch]:
-        texts = held[training]
-        if texts:
-            s = np.concatenate(texts)
-            counted = np.ones(len(s), bool)
-            starts = np.cumsum([0, *map(len, texts[:-1])])
-            counted[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
-            held[training], sizes[training] = [], 0
-            for old, new, times in _grams(s, counted):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(old), pa.array(new), pa.array(times), pa.array(times * training)], names=["old", "new", "seen", "times"]
-                )
+    Characters are numbered as they come. When there are more than WIDEST, or many
+    different grams, the counts so far are given out and counting starts anew.
+    """
 
-    for batch in batches:
-        for text, training in zip(batch.column(0), batch.column(1)):
-            training = bool(training.as_py())
-            held[training].append(symbols(text.as_py() or b""))
-            sizes[training] += len(held[training][-1])
-            if sizes[training] > HELD_AT_ONCE:
-                yield from rows(training)
-    for training in held:
-        yield from rows(training)
+    def __init__(self):
+        self.ranks = np.full(CHARACTERS, -1, np.int64)
+        self.alphabet = np.zeros(0, np.int64)
+        self.held: list[tuple[np.ndarray, ...]] = []  # codes, times seen, times in training
+        self.merged = 0
+
+    def add(self, s: np.ndarray, counted: np.ndarray, training: bool) -> Iterator[pa.RecordBatch]:
+        """Count the grams of ``s`` that end where ``counted`` holds."""
+        ranks = self.ranks[s]
+        strange = np.unique(s[ranks < 0])
+        if len(self.alphabet) + len(strange) > WIDEST:
+            yield from self.rows()
+            strange = np.unique(s)
+            if len(strange) > WIDEST:
+                half = len(s) // 2
+                yield from self.add(s[: half + DEPTH], counted[: half + DEPTH], training)
+                yield from self.add(s[half:], counted[half:], training)
+                return
+        if len(strange):
+            self.ranks[strange] = np.arange(len(strange)) + len(self.alphabet)
+            self.alphabet = np.append(self.alphabet, strange)
+            ranks = self.ranks[s]
+        codes, times = np.unique(_numbered(ranks, WIDEST)[counted[DEPTH:]], return_counts=True)
+        self.held.append((codes, times, times * training))
+        if sum(len(h[0]) for h in self.held) - self.merged > GRAMS_HELD:
+            self._merge()
+            if self.merged > GRAMS_HELD:
+                yield from self.rows()
+
+    def _merge(self) -> None:
+        codes, *times = map(np.concatenate, zip(*self.held))
+        order = np.argsort(codes, kind="stable")
+        codes = codes[order]
+        first = np.flatnonzero(np.diff(codes, prepend=-1))
+        self.held = [(codes[first], *(np.add.reduceat(t[order], first) for t in times))]
+        self.merged = len(first)
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """Give out the counts and forget them."""
+        if self.held:
+            self._merge()
+            codes, *times = self.held[0]
+            columns = [*_halves(codes, self.alphabet, WIDEST), *times]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["old", "new", "seen", "times"])
+        self.ranks[self.alphabet] = -1
+        self.alphabet, self.held, self.merged = self.alphabet[:0], [], 0
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grams of ``(text, training)`` rows with their counts in all texts and in those for training."""
+    counts = GramCounts()
     for batch in batches:
-        for value in batch.column(0):
-            yield value.as_py() or b""
+        for training in (False, True):
+            texts = batch.column(0).filter(pc.equal(batch.column(1), training))
+            for start, stop in slices(texts, GRAMS_AT_ONCE):
+                s = symbols(split_words(texts[start:stop]))
+                counted = np.ones(len(s), bool)
+                counted[_text_starts(s)[:, None] + np.arange(DEPTH)] = False
+                yield from counts.add(s, counted, training)
+    yield from counts.rows()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
-
-    def rows() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["token", "times"]
-        )
-
-    for text in _texts(batches):
-        counts.update(text.lower().split())
-        counts[END] += 1
-        if len(counts) > HELD_AT_ONCE // 4:
-            yield rows()
-            counts.clear()
-    if counts:
-        yield rows()
+    for batch in batches:
+        texts = batch.column(0)
+        for start, stop in slices(texts, WORDS_AT_ONCE):
+            found = split_words(texts[start:stop]).flatten().value_counts()
+            words, times = found.field("values").cast(pa.binary()), found.field("counts")
+            real = pc.not_equal(words, b"")
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([words.filter(real), pa.array([END])]), pa.concat_arrays([times.filter(real), pa.array([stop - start])])],
+                names=["token", "times"],
+            )
 
 
 def _shorter(length: int) -> list[Column]:
@@ -191,30 +220,37 @@ class GramTable:
     def __init__(self, codes: np.ndarray, logs: np.ndarray):
         """``codes`` from the rarest to the most frequent gram."""
         self.bits = max(4, int(4 * len(codes)).bit_length())
-        self.keys, self.logs = np.full(1 << self.bits, FREE), np.zeros(1 << self.bits)
+        # A gram and its chance lie side by side, so that both are fetched at once.
+        self.table = np.full((1 << self.bits, 2), FREE)
+        keys, held = self.table[:, 0], self.table[:, 1].view(np.float64)
         for probe in range(self.PROBES):
-            at = self._slots(codes, probe)
-            free = self.keys[at] == FREE
-            self.keys[at[free]] = codes[free]
-            placed = self.keys[at] == codes
-            self.logs[at[placed]] = logs[placed]
+            at = self._slots(codes, probe) & (1 << self.bits) - 1
+            free = keys[at] == FREE
+            keys[at[free]] = codes[free]
+            placed = keys[at] == codes
+            held[at[placed]] = logs[placed]
             codes, logs = codes[~placed], logs[~placed]
 
     def _slots(self, codes: np.ndarray, probe: int) -> np.ndarray:
-        spread = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)
-        return (spread.astype(np.int64) + probe) & (1 << self.bits) - 1
+        slots = codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        slots >>= np.uint64(64 - self.bits)
+        return slots.view(np.int64) + probe if probe else slots.view(np.int64)
+
+    def _fetch(self, codes: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = self.table.take(self._slots(codes, probe), axis=0, mode="wrap")
+        return rows[:, 0], rows[:, 1].view(np.float64)
 
     def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chance of each gram, 0 where it is not held, and whether it is."""
-        at = self._slots(codes, 0)
-        found = self.keys[at] == codes
-        logs = np.where(found, self.logs[at], 0.0)
-        left = np.flatnonzero(~found & (codes != STRANGE) & (self.keys[at] != FREE))
+        keys, held = self._fetch(codes, 0)
+        found = keys == codes
+        logs = np.where(found, held, 0.0)
+        left = np.flatnonzero(~found & (codes != STRANGE) & (keys != FREE))
         for probe in range(1, self.PROBES):
-            at = self._slots(codes[left], probe)
-            hit = self.keys[at] == codes[left]
-            logs[left[hit]], found[left[hit]] = self.logs[at[hit]], True
-            left = left[~hit]
+            keys, held = self._fetch(codes[left], probe)
+            hit = keys == codes[left]
+            logs[left[hit]], found[left[hit]] = held[hit], True
+            left = left[~hit & (keys != FREE)]
         return logs, found
 
 
@@ -243,16 +279,15 @@ class CommonGrams:
         return ranks
 
     def scorer(self):
-        """A function from texts, as lists of words, to the sum over each one's common grams, and its others.
+        """A function from the words of texts to the sum over each one's common grams, and its others.
 
         The others are given as ``old`` and ``new``, with the number of them in each text.
         """
         ranks, table = self._ranks(), GramTable(self.codes, self.logs)
 
-        def score(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-            s = characters(b"".join(END * DEPTH + b" ".join(words) + END for words in texts))
-            # Line breaks stand only around the texts, so they show where each starts.
-            starts = np.flatnonzero(s == END[0])[:: DEPTH + 1]
+        def score(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            s = symbols(words)
+            starts = _text_starts(s)
             rank = ranks[s]
             codes = np.concatenate([np.full(DEPTH, STRANGE), _numbered(rank, len(self.alphabet))])
             strange = np.flatnonzero(rank == len(self.alphabet))
@@ -299,23 +334,27 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     }
 
     def make():
-        gains = _Gains({w: float(np.log10(n + 1)) for w, n in common.items()})
+        gains = _Gains({w: float(np.log10(n + 1)) for w, n in common.items()} | {b"": 0.0})
         score_grams = grams.scorer()
 
         def score(texts: list[bytes]) -> list[pa.Array]:
-            split = [t.lower().split() for t in texts]
-            scores, old, new, others = score_grams(split)
-            sums, rare, tails = [], [], [0]
-            for words in split:
-                words.append(END)
-                known = np.fromiter(map(gains.__getitem__, words), np.float64, len(words))
-                sums.append(np.nansum(known))
-                rare += [words[i] for i in np.flatnonzero(np.isnan(known))]
-                tails.append(len(rare))
+            words = split_words(pa.array(texts, pa.binary()))
+            scores, old, new, others = score_grams(words)
+            # Each different word is looked up once; the end follows the words of every text.
+            coded = words.flatten().cast(pa.binary()).dictionary_encode()
+            different = pa.concat_arrays([coded.dictionary, pa.array([END])])
+            stops = words.offsets.to_numpy()[1:]
+            tokens = np.insert(coded.indices.to_numpy(), stops, len(different) - 1)
+            starts = np.append(0, stops + np.arange(1, len(texts) + 1))
+            known = np.fromiter(map(gains.__getitem__, different.to_numpy(zero_copy_only=False)), np.float64, len(different))[tokens]
+            sums = np.add.reduceat(np.nan_to_num(known), starts[:-1])
+            unknown = np.flatnonzero(np.isnan(known))
+            tails, rare = np.searchsorted(unknown, starts), different.take(pa.array(tokens[unknown]))
+            blank = pc.equal(pc.binary_length(pc.binary_join(words, "")), 0).to_numpy(zero_copy_only=False)
             structs = pa.StructArray.from_arrays([pa.array(old), pa.array(new)], ["old", "new"])
             return [
-                pa.array(map(len, split), pa.int64()), pa.array(sums, pa.float64()), pa.array(scores),
-                pa.ListArray.from_arrays(pa.array(tails, pa.int32()), pa.array(rare, pa.binary())),
+                pa.array(np.diff(starts) - blank), pa.array(sums), pa.array(scores),
+                pa.ListArray.from_arrays(pa.array(tails, pa.int32()), rare),
                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(others)]), pa.int32()), structs),
             ]
 
@@ -324,11 +363,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     outputs = f"n_tokens bigint, gain double, score double, rare array<binary>, grams {GRAMS}"
     scored = materialize(map_texts(docs, outputs, make, text, [id_col], SCORED_AT_ONCE).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("token"))
-    joined = rare.join(words, "token").groupBy("row").agg(
+    joined = rare.join(words.hint("shuffle_hash"), "token").groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("times") + 1)).alias("rare_gain")
     )
     others = scored.select("row", F.explode("grams").alias("g")).select("row", "g.old", "g.new")
-    logs = others.join(chances, ["old", "new"]).groupBy("row").agg(F.sum(F.log10("chance")).alias("rare_score"))
+    logs = others.join(chances.hint("shuffle_hash"), ["old", "new"]).groupBy("row").agg(F.sum(F.log10("chance")).alias("rare_score"))
     gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
     return scored.join(joined, "row", "left").join(logs, "row", "left").select(
         id_col, "n_tokens", (F.col("n_tokens") - F.size("rare") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),

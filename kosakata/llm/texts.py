@@ -18,7 +18,7 @@ SLICE_BYTES = 4 << 20
 TextFunction = Callable[[list[bytes]], list[pa.Array]]
 
 
-def _slices(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``size`` bytes of text, or of one longer text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     start = 0
@@ -56,7 +56,7 @@ def map_texts(
         function = make()
         for batch in batches:
             texts = batch.column(at).cast(pa.binary())
-            for start, stop in _slices(texts, slice_bytes):
+            for start, stop in slices(texts, slice_bytes):
                 part = pc.fill_null(texts[start:stop], b"").to_pylist()
                 columns = [batch.column(i)[start:stop] for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays(columns + function(part), names=labels)

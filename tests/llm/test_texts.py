@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -154,6 +155,17 @@ def test_suffix_tree_equals_plain_counting(spark, monkeypatch, share, widest):
         assert row.score == pytest.approx(sum(math.log10(chance(s[i - 5 : i], s[i])) for i in range(5, len(s)))), s
 
 
+def test_grams_are_summed_before_they_leave_a_task(monkeypatch):
+    texts = ["Ka  ta", None, "ka ta", " \t", "ru"] * 20
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([i % 3 > 0 for i in range(100)])], names=["text", "training"])
+    monkeypatch.setattr(suffix_tree, "GRAMS_AT_ONCE", 10)
+    rows = [row for part in suffix_tree._count_grams(iter([batch, batch])) for row in part.to_pylist()]
+    assert len({(r["old"], r["new"]) for r in rows}) == len(rows)
+    framed = [(_framed(t), i % 3 > 0) for i, t in enumerate(texts)]
+    assert sum(r["seen"] for r in rows) == 2 * sum(len(s) - 5 for s, _ in framed)
+    assert sum(r["times"] for r in rows) == 2 * sum(len(s) - 5 for s, training in framed if training)
+
+
 def test_contexts_stay_however_large_the_corpus_is(spark):
     rare = "дом вода"
     docs = spark.createDataFrame([(0, "a" * 10_000_000), *((i, rare) for i in range(1, 42))], "doc_id int, text string")
