@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from kosakata.operators import enrich, evaluate, graph, reports, vocabulary
+from kosakata.operators import enrich, evaluate, extract, graph, reports, vocabulary
 from kosakata.plans import corpus, dictionary
 from kosakata.sources import archive, textio
 
@@ -36,6 +37,20 @@ def test_article_corpus_takes_the_latest_good_fetch(spark):
     assert rows(corpus.build_article_corpus(pages)) == [("u", 3, day(3), "terbaru", "c")]
 
 
+def test_pages_are_parsed_a_few_at_a_time():
+    parsed = []
+
+    def parse_page(html):
+        parsed.append(html)
+        return (len(html),)
+
+    pages = pa.RecordBatch.from_pydict({"page_id": range(10_000), "html": ["<p>x</p>"] * 10_000})
+    parts = extract.parse_in_parts(iter([pages]), parse_page, [("size", pa.int64())])
+    assert next(parts).to_pydict() == {"page_id": list(range(len(parsed))), "size": [8] * len(parsed)}
+    assert len(parsed) <= 100
+    assert sum(p.num_rows for p in parts) == 10_000 - extract.PAGES_AT_ONCE
+
+
 def test_candidate_and_new_urls(spark):
     ranges = spark.createDataFrame([(7, 8), (8, 9), (9, 7)], "first_no bigint, last_no bigint")
     candidates = corpus.candidate_urls(corpus.requested_numbers(ranges), "http://a/%d/x/%d")
